@@ -39,3 +39,21 @@ def normal_density(x: Column, mean: Column, sd: Column) -> Column:
     z = (x - mean) * (x - mean) / (F.lit(2.0) * sd * sd)
     dens = F.exp(-z) / (sd * F.lit(math.sqrt(2.0 * math.pi)))
     return F.when(sd > 0, dens)
+
+
+def rescale(arr: Column | str, divisor: float = 255.0) -> Column:
+    """Every element of an array divided by ``divisor`` (flatten nested arrays first with ``F.flatten``)."""
+    c = F.col(arr) if isinstance(arr, str) else arr
+    return F.transform(c, lambda v: v.cast("double") / F.lit(float(divisor)))
+
+
+def to_indicator(label: Column | str, n: int) -> Column:
+    """Class id 0..n-1 as a 0/1 array of length n."""
+    c = F.col(label) if isinstance(label, str) else label
+    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda i: F.when(i == c.cast("int"), 1.0).otherwise(0.0))
+
+
+def to_label(arr: Column | str) -> Column:
+    """Position (from 0) of the largest element: the inverse of ``to_indicator``."""
+    c = F.col(arr) if isinstance(arr, str) else arr
+    return (F.array_position(c, F.array_max(c)) - 1).cast("int")

@@ -42,3 +42,9 @@ def message_body(col: Column | str) -> Column:
     """Text after the first empty line, unchanged; "" when there is no empty line."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_extract(c, _BODY_AFTER_BLANK_LINE, 1)
+
+
+def json_fields(col: Column | str, schema: str) -> Column:
+    """Named fields of a JSON text column as a struct (absent keys are NULL)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.from_json(c, schema)
