@@ -6,12 +6,14 @@ connections. Labels are compared as given, so ``normal`` and ``normal.`` differ.
 
 from __future__ import annotations
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import normal_density
+from quarry.operators.features import hash_split_side
 from quarry.operators.stats import column_stats, covariance_matrix, pearson_matrix, spearman_matrix
 from quarry.session import broadcast_if_small, fresh_path
 from quarry.sources.tables import CONNECTION_NUMERIC, read_table
@@ -142,3 +144,21 @@ v AS (SELECT codes.label_code, """ + ", ".join(f"CAST({c} AS DOUBLE) AS f{i + 1}
 u AS (UNPIVOT v ON """ + ", ".join(f"f{i + 1}" for i in range(N_FEATURES)) + """ INTO NAME k VALUE value)
 SELECT label_code, CAST(substr(k, 2) AS INTEGER) AS index, value FROM u WHERE value <> 0
 """
+
+
+def connection_label_tree(spark: SparkSession, data_dir: str, seed: int = 42, out_base: str | None = None) -> DataFrame:
+    """Decision tree on connection records read back from LIBSVM text, with held-out accuracy.
+
+    Records are split about 70/30 by a seeded hash of their content (so identical
+    records land on the same side), and the tree predicts the label code.
+    """
+    path = fresh_path(spark, "libsvm", "connections", out_base)
+    to_labeled_vectors(_connections(spark, data_dir)).write.mode("overwrite").format("libsvm").save(path)
+    data = spark.read.format("libsvm").option("numFeatures", N_FEATURES).load(path)
+    side = hash_split_side(F.to_json(F.struct("label", vector_to_array("features").alias("f"))), seed, 0.7)
+    train, test = data.where(side == "train"), data.where(side == "test")
+    model = DecisionTreeClassifier(featuresCol="features", labelCol="label", seed=seed).fit(train)
+    row = model.transform(test).agg(
+        F.count(F.lit(1)).alias("n"), F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc")).first()
+    return spark.createDataFrame([(train.count(), row["n"], row["acc"])],
+                                 "n_train long, n_test long, test_accuracy double")
