@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import ship_package
+from quarry.session import cut_lineage, ship_package
 
 PAIR_SUMS_SCHEMA = T.StructType([
     T.StructField("item_a", T.LongType()),
@@ -211,15 +211,24 @@ def cosine_score() -> Column:
     return F.when(denom > 0, F.least(F.col("sxy") / denom, F.lit(1.0))).otherwise(F.lit(0.0))
 
 
+def checkpointed_means(ratings: DataFrame) -> DataFrame:
+    """Per (user, item) means, written once to the shared folder.
+
+    Block sizing, the blocked product and the norms all read them; the
+    checkpoint keeps the deduplicating shuffle from running once per reader.
+    """
+    return cut_lineage(user_item_means(ratings))
+
+
 def item_pair_pearson(ratings: DataFrame, **block_args) -> DataFrame:
     """``(item_a, item_b, score, support)`` Pearson over co-raters, 0 if undefined."""
-    sums = co_rating_sums(user_item_means(ratings), **block_args)
+    sums = co_rating_sums(checkpointed_means(ratings), **block_args)
     return sums.select("item_a", "item_b", pearson_score().alias("score"), F.col("n").alias("support"))
 
 
 def item_pair_cosine(ratings: DataFrame, **block_args) -> DataFrame:
     """``(item_a, item_b, score, support)`` cosine with norms over co-raters only."""
-    sums = co_rating_sums(user_item_means(ratings), **block_args)
+    sums = co_rating_sums(checkpointed_means(ratings), **block_args)
     return sums.select("item_a", "item_b", cosine_score().alias("score"), F.col("n").alias("support"))
 
 
@@ -230,7 +239,7 @@ def item_norms(means: DataFrame) -> DataFrame:
 
 def item_cosine_all_raters(ratings: DataFrame, **block_args) -> DataFrame:
     """``(item_a, item_b, score, support)``: co-rater dot product over all-rater norms."""
-    means = user_item_means(ratings)
+    means = checkpointed_means(ratings)
     sums = co_rating_sums(means, **block_args)
     norms = item_norms(means)
     na = norms.select(F.col("item_id").alias("item_a"), F.col("norm").alias("norm_a"))
@@ -243,10 +252,15 @@ def item_cosine_all_raters(ratings: DataFrame, **block_args) -> DataFrame:
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
-    """Each unordered pair as two rows ``(item_id, neighbour_id, score, support)``."""
-    fwd = pairs.select(F.col("item_a").alias("item_id"), F.col("item_b").alias("neighbour_id"), "score", "support")
-    rev = pairs.select(F.col("item_b").alias("item_id"), F.col("item_a").alias("neighbour_id"), "score", "support")
-    return fwd.unionByName(rev)
+    """Each unordered pair as two rows ``(item_id, neighbour_id, score, support)``.
+
+    One pass over the pairs (an exploded two-element array), so the pair
+    computation upstream runs once rather than once per direction.
+    """
+    two = F.explode(F.array(
+        F.struct(F.col("item_a").alias("item_id"), F.col("item_b").alias("neighbour_id")),
+        F.struct(F.col("item_b").alias("item_id"), F.col("item_a").alias("neighbour_id")))).alias("d")
+    return pairs.select(two, "score", "support").select("d.item_id", "d.neighbour_id", "score", "support")
 
 
 def rank_key(score: str = "score") -> Column:
