@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing runs of spaces and tabs (a plain trim would leave the tabs).
-_EDGE_BLANKS = r"^[ \t]+|[ \t]+$"
+# Characters stripped from both ends of a categorical value: space and tab.
+_EDGE_CHARS = " \t"
 
 # Everything after the end of the first empty line; an empty line holds nothing
 # or a lone carriage return. DOTALL so the body may span lines.
@@ -14,10 +14,13 @@ _BODY_AFTER_BLANK_LINE = r"(?s)^(?:|.*?\n)\r?\n(.*)$"
 
 
 def blank_to_null(col: Column | str) -> Column:
-    """Strip surrounding spaces and tabs; a value left empty becomes NULL. Case is kept."""
+    """Strip surrounding spaces and tabs; a value left empty becomes NULL. Case is kept.
+
+    ``btrim`` with an explicit character set (a plain trim would leave the
+    tabs) keeps the generated code small and avoids a regex per value.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    stripped = F.regexp_replace(c, _EDGE_BLANKS, "")
-    return F.when(stripped == F.lit(""), F.lit(None).cast("string")).otherwise(stripped)
+    return F.nullif(F.btrim(c, F.lit(_EDGE_CHARS)), F.lit(""))
 
 
 def text_length(col: Column | str) -> Column:
