@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.features import hash_split_side
+from quarry.operators.relational import one_row_per_key
 from quarry.session import cut_lineage, fresh_path
 from quarry.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
     def grab(pattern, i):
         return F.regexp_extract(s, pattern, i).cast("double")
 
-    return lines.dropDuplicates(["line_id"]).select(
+    return one_row_per_key(lines, ["line_id"]).select(
         "line_id", "batch_no", "stream", "line", "arrived_at",
         (is_train | is_test).alias("ok"),
         F.when(is_test, grab(TEST_LINE, 1)).alias("label"),

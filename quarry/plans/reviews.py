@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_single_space, text_length, words_lower
+from quarry.operators.relational import one_row_per_key
 from quarry.operators.stats import column_stats, pearson_pair, spearman_pair
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
@@ -24,7 +25,7 @@ l AS (SELECT review_id, overall, CAST(coalesce(length(review_text), 0) AS INTEGE
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "product_reviews").dropDuplicates(["review_id"])
+    return one_row_per_key(read_table(spark, data_dir, "product_reviews"), ["review_id"])
 
 
 def with_length(reviews: DataFrame) -> DataFrame:

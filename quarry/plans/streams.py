@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_single_space
+from quarry.operators.relational import one_row_per_key
 from quarry.plans.points import COORDS, parse_point_lines, well_formed
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
@@ -38,7 +39,7 @@ def _empty_sink(spark: SparkSession, schema: str, path: str) -> None:
 
 def batch_word_counts(lines: DataFrame) -> DataFrame:
     """Words of each batch (split on single spaces, empty words kept), counted per batch."""
-    words = lines.dropDuplicates(["line_id"]).select("batch_no", F.explode(split_single_space("value")).alias("word"))
+    words = one_row_per_key(lines, ["line_id"]).select("batch_no", F.explode(split_single_space("value")).alias("word"))
     return words.groupBy("batch_no", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -67,7 +68,7 @@ def run_lines_to_table(spark: SparkSession, landing: str, sink: str, checkpoint:
     """Drain a staged line stream into a Parquet table, one row per line id."""
     stream = read_batches(spark, landing, SOCKET_STREAM_SCHEMA, max_files_per_trigger)
     query = (stream.writeStream
-             .foreachBatch(lambda df, _: overwrite_batches(df.dropDuplicates(["line_id"]), "batch_no", sink))
+             .foreachBatch(lambda df, _: overwrite_batches(one_row_per_key(df, ["line_id"]), "batch_no", sink))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     drain(query)
 
