@@ -186,6 +186,19 @@ def sums_with_item(means: DataFrame, item: int) -> DataFrame:
                  F.sum(F.col("x") * F.col("y")).alias("sxy")))
 
 
+def sums_with_item_from_ratings(ratings: DataFrame, item: int) -> DataFrame:
+    """``sums_with_item`` straight from raw ratings, touching only the item's co-raters.
+
+    The raw ratings are semi-joined to the users who rated ``item`` before any
+    deduplication, so only co-raters' rows are shuffled; the per-(user, item)
+    means then reuse that partitioning by user.
+    """
+    raters = (ratings.where((F.col("item_id") == F.lit(item)) & F.col("rating").isNotNull())
+              .select("user_id").distinct())
+    co = ratings.join(raters, "user_id", "left_semi")
+    return sums_with_item(user_item_means(co), item)
+
+
 def _centred(sq: Column, s: Column, n: Column) -> Column:
     v = sq - s * s / n
     return F.when(v <= F.lit(_REL_TOL) * sq, F.lit(0.0)).otherwise(v)

@@ -288,8 +288,7 @@ def similar_items(spark: SparkSession, data_dir: str, item: int = DEFAULT_ITEM,
     all ratings on the user and summed per other item. Candidates must beat
     both thresholds strictly; ranking is score, then support, then id.
     """
-    means = sim.user_item_means(_ratings(spark, data_dir))
-    sums = sim.sums_with_item(means, item)
+    sums = sim.sums_with_item_from_ratings(_ratings(spark, data_dir), item)
     scored = (sums.where(F.col("item_id") != F.lit(item))
               .select(F.col("item_id").alias("neighbour_id"), sim.pearson_score().alias("score"),
                       F.col("n").alias("support"))
@@ -314,9 +313,9 @@ FROM q WHERE n >= 2 AND cxx > 1e-9 AND cyy > 1e-9
 """
 
 
-def correlations_with(means: DataFrame, item: int) -> DataFrame:
+def correlations_with(ratings: DataFrame, item: int) -> DataFrame:
     """``(item_id, correlation, n_users)`` for every item with a defined Pearson against ``item``."""
-    sums = sim.sums_with_item(means, item)
+    sums = sim.sums_with_item_from_ratings(ratings, item)
     _, vx, vy = sim.centred_variances()
     return (sums.where((F.col("n") >= 2) & (vx > 0) & (vy > 0))
             .select("item_id", sim.pearson_score(zero_if_undefined=False).alias("correlation"),
@@ -325,7 +324,7 @@ def correlations_with(means: DataFrame, item: int) -> DataFrame:
 
 def correlate_with_item(spark: SparkSession, data_dir: str, item: int = DEFAULT_ITEM) -> DataFrame:
     """Pearson of every item with one chosen item over their shared users; undefined ones dropped."""
-    return correlations_with(sim.user_item_means(_ratings(spark, data_dir)), item)
+    return correlations_with(_ratings(spark, data_dir), item)
 
 
 CUTOFFS = tuple(range(25, 500, 25))
@@ -353,7 +352,7 @@ def similarity_cutoff_sweep(spark: SparkSession, data_dir: str, item: int = DEFA
     Rounding is half-to-even at two decimals.
     """
     ratings = _ratings(spark, data_dir)
-    corr = correlations_with(sim.user_item_means(ratings), item).select(
+    corr = correlations_with(ratings, item).select(
         "item_id", F.bround("correlation", 2).alias("rc"))
     sizes = ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("size"))
     cut = spark.createDataFrame([(int(c),) for c in cutoffs], "cutoff int")
