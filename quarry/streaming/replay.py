@@ -42,3 +42,27 @@ def drain(query) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"streaming query failed: {err}")
+
+
+def text_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines (``value``) of text files as they arrive in a folder."""
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder)
+
+
+def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines (``value``) read from a TCP text source as a client; not fault tolerant, for live feeds only."""
+    return spark.readStream.format("socket").option("host", host).option("port", port).load()
+
+
+def run_each_batch(stream: DataFrame, handle, checkpoint: str, interval: str | None = None):
+    """Start ``handle(batch_df, batch_id)`` on every micro-batch under a checkpoint.
+
+    With an ``interval`` (such as ``"2 seconds"``) the query runs on that
+    trigger until stopped; without one it drains what is available and stops.
+    """
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()

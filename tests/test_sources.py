@@ -88,3 +88,23 @@ def test_array_and_json_functions(spark):
     assert row["ind"] == [0.0, 0.0, 1.0, 0.0] and row["r"] == [0.0, 1.0] and row["j"]["k"] == 69
     back = spark.createDataFrame([([0.1, 0.7, 0.2],)], "a array<double>").select(to_label("a")).first()[0]
     assert back == 1
+
+
+def test_text_folder_stream_counts_words_per_batch(spark):
+    from quarry.streaming.replay import drain, run_each_batch, text_stream
+
+    # Made-up lines for the test.
+    folder = tempfile.mkdtemp(prefix="quarry-textstream-")
+    with open(os.path.join(folder, "a.txt"), "w") as fh:
+        fh.write("to be or\nnot  to be\n")
+    seen = []
+
+    def handle(df, batch_id):
+        words = df.select(F.explode(F.split("value", " ", -1)).alias("w")).groupBy("w").count()
+        seen.extend((r["w"], r["count"]) for r in words.collect())
+
+    ckpt = tempfile.mkdtemp(prefix="quarry-textckpt-")
+    drain(run_each_batch(text_stream(spark, folder), handle, ckpt))
+    assert dict(seen) == {"to": 2, "be": 2, "or": 1, "not": 1, "": 1}
+    drain(run_each_batch(text_stream(spark, folder), handle, ckpt))
+    assert len(seen) == 5
