@@ -173,7 +173,9 @@ def points_linear_svm(spark: SparkSession, data_dir: str, C: float = 1.0, seed:
     """One-vs-rest linear SVMs (penalty 1 / (C n)) on labelled test-stream points; held-out accuracy."""
     train, test, _ = _labelled_split(spark, data_dir, seed)
     n = train.count()
-    ovr = OneVsRest(classifier=LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=100), labelCol="y")
+    # The per-class fits are independent: run them concurrently.
+    ovr = OneVsRest(classifier=LinearSVC(regParam=1.0 / (C * max(n, 1)), maxIter=100), labelCol="y",
+                    parallelism=8)
     model = ovr.fit(train)
     return _accuracy_row(spark, train, model.transform(test))
 
