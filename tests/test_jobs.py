@@ -15,7 +15,7 @@ from quarry.streaming.replay import stage_batches
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, signed result."""
+    """MurmurHash3 x86 32-bit written out in plain Python, signed result."""
     c1, c2, mask = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
     h = seed
     n = len(data) // 4
