@@ -134,20 +134,30 @@ def _gram_cell(key, pdf):
     })
 
 
-def co_rating_sums(means: DataFrame, items_per_block: int = 256,
+def block_size_for(n_items: int) -> int:
+    """Items per block: grows like sqrt(items) from 256 up to 2,048.
+
+    Each rating is copied to every item block, so larger blocks mean less
+    shuffle; the cap keeps a cell's six dense b x b accumulators near 200 MB.
+    """
+    return int(min(2048, max(256, 4 * math.sqrt(max(n_items, 1)))))
+
+
+def co_rating_sums(means: DataFrame, items_per_block: int | None = None,
                    rows_per_cell: int = 1_000_000) -> DataFrame:
     """Six co-rating sums for every pair ``item_a < item_b`` with at least one co-rater.
 
     ``means`` holds one ``(user_id, item_id, rating)`` row per user and item.
     Two small aggregate jobs size the blocks: the item count sets the item-block
-    count, and the largest item block sets the user-block count so each cell
-    holds about ``rows_per_cell`` rows at most.
+    size and count, and the largest item block sets the user-block count so each
+    cell holds about ``rows_per_cell`` rows at most.
     """
     ship_package(means.sparkSession)
     stats = means.agg(F.count(F.lit(1)).alias("n"),
                       F.approx_count_distinct("item_id").alias("items")).first()
     if not stats or not stats["n"]:
         return means.sparkSession.createDataFrame([], PAIR_SUMS_SCHEMA)
+    items_per_block = items_per_block or block_size_for(stats["items"])
     n_item_blocks = max(1, math.ceil(stats["items"] / items_per_block))
     blocked = means.withColumn("blk", F.pmod(F.xxhash64("item_id"), F.lit(n_item_blocks)))
     biggest = (blocked.groupBy("blk").count().agg(F.max("count")).first()[0]) or 1
