@@ -233,3 +233,9 @@ def test_spam_corpus_and_classifier(spark, sf001):
 def test_outputs_go_to_fresh_folders(spark):
     a, b = fresh_path(spark, "tables", "x"), fresh_path(spark, "tables", "x")
     assert a != b and not os.path.exists(a)
+
+
+def test_hiring_kmeans_covers_every_applicant(spark, sf001):
+    rows = hiring.hiring_kmeans(spark, sf001).collect()
+    assert sum(r["size"] for r in rows) == read_table(spark, sf001, "applicants").count()
+    assert all(0.0 <= r["hire_rate"] <= 1.0 for r in rows) and len(rows) <= 2
