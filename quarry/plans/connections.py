@@ -93,11 +93,12 @@ def connection_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs_sql(expr: str) -> str:
-    parts = []
-    for a in CONNECTION_NUMERIC:
-        for b in CONNECTION_NUMERIC:
-            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {expr.format(a=a, b=b)} AS value FROM net_connections")
-    return "\nUNION ALL\n".join(parts)
+    """Every ordered pair's value in one scan, then one row per pair (NULLs kept)."""
+    cells = ", ".join(f'{expr.format(a=a, b=b)} AS "{a}|{b}"' for a in CONNECTION_NUMERIC for b in CONNECTION_NUMERIC)
+    names = ", ".join(f'"{a}|{b}"' for a in CONNECTION_NUMERIC for b in CONNECTION_NUMERIC)
+    return (f"WITH agg AS (SELECT {cells} FROM net_connections)\n"
+            "SELECT split_part(k, '|', 1) AS col_a, split_part(k, '|', 2) AS col_b, CAST(value AS DOUBLE) AS value "
+            f"FROM agg UNPIVOT INCLUDE NULLS (value FOR k IN ({names}))")
 
 
 CONNECTION_COVARIANCE_MATRIX_SQL = _pairs_sql("covar_samp({a}, {b})")
