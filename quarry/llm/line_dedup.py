@@ -153,7 +153,7 @@ def repeated_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame, min_d
     ``FILTER_BYTES``, tasks don't hold them, and every line is looked up in the exact table.
     """
     ship_package(docs.sparkSession)
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), line_keys(F.col("text")).alias("keys")).distinct()
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), line_keys(F.col("text")).alias("keys"))
     lines = lines.select("doc_id", "text_hash", F.posexplode("keys").alias("line", "key")).select(
         "doc_id", "text_hash", "line", *hashed(F.col("key"))
     )
