@@ -44,7 +44,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_LENGT
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(definition.value)
-        for batch in slices(batches):
+        for batch in slices(batches, 512):
             ids, ends = encoder.encode(batch.column(1))
             raw = memoryview(ids.tobytes())
             rows = []

@@ -163,7 +163,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = TextEncoder(definition.value), TaskContext.get().partitionId()
         files: list[PlaneWriter] = []
-        for batch in slices(batches):
+        for batch in slices(batches, 512):
             ids, starts = encoder.encode(batch.column(1))
             for doc_id, a, b in zip(batch.column(0).to_pylist(), starts.tolist(), starts[1:].tolist()):
                 if not files or files[-1].ids >= ids_per_file:

@@ -23,24 +23,26 @@ class TextEncoder:
     call. Any other vocabulary encodes each text as a whole.
     """
 
-    def __init__(self, definition: str, remember: int = 400_000) -> None:
+    def __init__(self, definition: str, remember: int = 1_000_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.remember = remember
         self.known: dict[str, bytes] = {"": b""}
         suffix = json.loads(definition)["model"].get("end_of_word_suffix")
         self.by_word = bool(suffix)
+        self.lowers = "Lowercase" in json.dumps(json.loads(definition)["normalizer"])
         if self.by_word:
             vocabulary = self.tokenizer.get_vocab()
             self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
             self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
             self.plain = Tokenizer.from_str(definition)
-            self.plain.normalizer = normalizers.Lowercase()
-            self.plain.pre_tokenizer = pre_tokenizers.Sequence(
-                [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-            )
+            self.plain.normalizer = None
+            self.plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+            # How the vocabulary writes the bytes of the letters that aren't ASCII.
+            as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self.letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xC0, 0x100))}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and where each text starts (one more entry: the end)."""
@@ -51,13 +53,17 @@ class TextEncoder:
             return np.frombuffer(b"".join(ids), dtype="<u4"), starts
         if len(self.known) > self.remember:
             self.known = {"": b""}
-        parts = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()), "\n", " "), " ")
+        lines = pc.replace_substring(texts.cast(pa.large_string()), "\n", " ")
+        parts = pc.split_pattern(pc.ascii_lower(lines) if self.lowers else lines, " ")
         coded = parts.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        self._learn({part for part in distinct if part not in self.known})
-        ids = [self.known[part] for part in distinct]
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, distinct))
+        if new := [k for k, x in enumerate(ids) if x is None]:
+            self._learn({distinct[k] for k in new})
+            for k in new:
+                ids[k] = self.known[distinct[k]]
         flat = np.frombuffer(b"".join(ids), dtype="<u4")
-        size = np.array([len(x) // 4 for x in ids], dtype=np.int64)
+        size = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
         which = coded.indices.to_numpy(zero_copy_only=False)
         ends = np.concatenate(([0], np.cumsum(size[which])))
         shift = (np.cumsum(size) - size)[which] - ends[:-1]
@@ -72,7 +78,9 @@ class TextEncoder:
         split = {part: found.groups() for part in parts if (found := PLAIN_WORD.fullmatch(part))}
         words = list({word for word, _ in split.values()}.difference(self.known))
         if words:
-            ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, dtype="<u4")
+            line = " ".join(words)
+            line = (line.lower() if self.lowers else line).translate(self.letters)
+            ids = np.array(self.plain.encode_batch_fast([line], add_special_tokens=False)[0].ids, dtype="<u4")
             ends = (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
             raw = ids.tobytes()
             self.known.update(zip(words, [raw[a:b] for a, b in zip([0, *ends], ends)], strict=True))
