@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.common import running_totals, slices, stored, table, tokenizer_file
-from quarry.llm.tokens import TextEncoder
+from quarry.llm.tokens import shared_encoder
 from quarry.session import ship_package
 
 SEQUENCE_LENGTH = 4096
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = SEQUENCE_LENGT
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(definition.value)
+        encoder = shared_encoder(definition.value)
         for batch in slices(batches, 512):
             ids, ends = encoder.encode(batch.column(1))
             raw = memoryview(ids.tobytes())

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import slices, stored, table, tokenizer_file
-from quarry.llm.tokens import TextEncoder
+from quarry.llm.tokens import shared_encoder
 from quarry.session import fresh_path, ship_package
 
 MAGIC = b"IDPLANE1"
@@ -161,7 +161,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = TextEncoder(definition.value), TaskContext.get().partitionId()
+        encoder, part = shared_encoder(definition.value), TaskContext.get().partitionId()
         files: list[PlaneWriter] = []
         for batch in slices(batches, 512):
             ids, starts = encoder.encode(batch.column(1))

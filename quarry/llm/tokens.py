@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ class TextEncoder:
     call. Any other vocabulary encodes each text as a whole.
     """
 
-    def __init__(self, definition: str, remember: int = 1_000_000) -> None:
+    def __init__(self, definition: str, remember: int = 600_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -87,3 +88,9 @@ class TextEncoder:
         others = list(parts.difference(split).union(marks for _, marks in split.values()).difference(self.known))
         self.known.update(zip(others, self._whole(others), strict=True))
         self.known.update((part, self.known[word] + self.known[marks]) for part, (word, marks) in split.items() if marks)
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(definition: str) -> TextEncoder:
+    """The encoder of this process, so that the tasks a worker runs one after another share what it remembers."""
+    return TextEncoder(definition)
