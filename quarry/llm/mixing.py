@@ -22,6 +22,8 @@ SHARE = 1.5
 REPEATS = 2
 SEED = 17
 CORRECTIONS = 3
+#: Sets of sources up to which tables with one row each are sent to all tasks.
+FEW_SETS = 10_000
 
 Members = tuple[str | None, ...]
 
@@ -125,17 +127,18 @@ def mix(rows: DataFrame, share: float = SHARE, repeats: int = REPEATS, seed: int
     )
     order = F.xxhash64(F.lit(seed), "doc_id", "text_hash")
     placed = running_totals(rows.withColumn("_order", order), "sources", ["_order", "doc_id", "text_hash"], "size", "_before")
-    placed = placed.join(plan, "sources").withColumn("_in", F.col("_before") + F.col("size") <= F.col("rest"))
+    small = F.broadcast if len(totals) <= FEW_SETS else (lambda df: df)  # tables with a row per set
+    placed = placed.join(small(plan), "sources").withColumn("_in", F.col("_before") + F.col("size") <= F.col("rest"))
     # Whole documents miss the plan by a little: let the one that fits the gap best in or out, a few times.
     for _ in range(CORRECTIONS):
         placed = stored(placed, "placed")
         gap = F.first("rest") - F.sum(F.when(F.col("_in"), F.col("size")).otherwise(0))
         gaps = placed.groupBy("sources").agg(gap.alias("_gap"))
         left = F.abs(F.abs("_gap") - F.col("size"))
-        moved = placed.where("size > 0").join(gaps, "sources").where((left < F.abs("_gap")) & (F.col("_in") == (F.col("_gap") < 0)))
+        moved = placed.where("size > 0").join(small(gaps), "sources").where((left < F.abs("_gap")) & (F.col("_in") == (F.col("_gap") < 0)))
         moved = moved.groupBy("sources").agg(F.min(F.struct(left, "_order", "_before"))["_before"].alias("_moved"))
         moves = F.coalesce((F.col("_before") == F.col("_moved")) & (F.col("size") > 0), F.lit(False))
-        placed = placed.join(moved, "sources", "left").withColumn("_in", F.col("_in") != moves).drop("_moved")
+        placed = placed.join(small(moved), "sources", "left").withColumn("_in", F.col("_in") != moves).drop("_moved")
     return placed.select(*rows.columns, "source_size", "target", (F.col("rounds") + F.col("_in").cast("int")).alias("copies"))
 
 
