@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A categorical level list larger than this is not turned into named columns.
-MAX_DUMMY_LEVELS = 1000
-
 
 def column_means(df: DataFrame, cols: list[str], missing_zero: bool = False) -> dict[str, float | None]:
     """Mean of each column over its non-NULL values (and non-zero ones if ``missing_zero``)."""
@@ -93,23 +90,26 @@ def hash_split_side(key: Column, seed: int, train_share: float = 0.8) -> Column:
     return F.when(u < F.lit(float(train_share)), F.lit("train")).otherwise(F.lit("test"))
 
 
-def dummy_levels(df: DataFrame, cols: list[str], max_levels: int = MAX_DUMMY_LEVELS) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL levels per column; fails clearly beyond ``max_levels``."""
-    freq = value_frequencies(df, cols).select("column_name", "value")
-    counts = {r["column_name"]: r["n"] for r in freq.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wide = [c for c, n in counts.items() if n > max_levels]
-    if wide:
-        raise ValueError(f"too many levels for dummy columns: {', '.join(sorted(wide))}")
+def dummy_levels(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """Sorted distinct non-NULL levels per column: as many as the columns that ``dummies`` makes of them."""
     levels: dict[str, list[str]] = {c: [] for c in cols}
-    for r in freq.collect():
+    for r in value_frequencies(df, cols).select("column_name", "value").collect():
         levels[r["column_name"]].append(r["value"])
     return {c: sorted(v) for c, v in levels.items()}
 
 
 def dummies(df: DataFrame, levels: dict[str, list[str]], keep: list[str]) -> DataFrame:
-    """One 0/1 integer column ``<col>=<level>`` per level, in one projection."""
-    cols = [F.when(F.col(c) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(f"{c}={v}")
-            for c, vals in levels.items() for v in vals]
+    """One 0/1 integer column ``<col>=<level>`` per level, in one projection.
+
+    Column names ignore case but levels don't: of levels that differ in case alone,
+    all but the first get their position in the list added to the name.
+    """
+    cols, names = [], {c.lower() for c in keep}
+    for c, vals in levels.items():
+        for k, v in enumerate(vals):
+            name = f"{c}={v}" if f"{c}={v}".lower() not in names else f"{c}={v}#{k}"
+            names.add(name.lower())
+            cols.append(F.when(F.col(c) == F.lit(v), F.lit(1)).otherwise(F.lit(0)).alias(name))
     return df.select(*keep, *cols)
 
 

@@ -270,7 +270,7 @@ def item_cosine_all_raters(ratings: DataFrame, **block_args) -> DataFrame:
     return (sums.join(na, "item_a").join(nb, "item_b")
             .select("item_a", "item_b",
                     F.when(F.col("norm_a") * F.col("norm_b") > 0,
-                           F.col("sxy") / (F.col("norm_a") * F.col("norm_b"))).otherwise(F.lit(0.0)).alias("score"),
+                           F.least(F.col("sxy") / (F.col("norm_a") * F.col("norm_b")), F.lit(1.0))).otherwise(F.lit(0.0)).alias("score"),
                     F.col("n").alias("support")))
 
 

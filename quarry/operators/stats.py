@@ -112,10 +112,10 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Pearson correlation of every ordered pair; NULL if either column is constant."""
     n, _, gram = centred_gram(df, cols)
     diag = np.diag(gram)
-    scale = max(float(np.max(np.abs(diag))), 1.0) if n else 1.0
+    constant = _constant_flags(df, cols)
 
     def corr(i, j):
-        if n < 2 or diag[i] <= 1e-12 * scale or diag[j] <= 1e-12 * scale:
+        if n < 2 or constant[i] or constant[j] or not diag[i] or not diag[j]:
             return None
         if i == j:
             return 1.0

@@ -263,12 +263,15 @@ class ClickFeatures:
 
     ``linear``: numerics mean-imputed, categoricals frequency-indexed and
     one-hot encoded (last level dropped). ``tree``: zeros and NULLs
-    mean-imputed, categoricals indexed without one-hot. Rows with a NULL or
-    unseen level in an indexed column are dropped, as the indexer skips them.
+    mean-imputed, categoricals indexed without one-hot. A NULL or unseen level
+    gets an index of its own (all zeros as one-hot), so every row has a vector;
+    with ``invalid="skip"`` such rows are dropped instead.
     """
 
-    def __init__(self, kind: str = "linear", categoricals=tuple(FEATURE_CATEGORICALS)):
+    def __init__(self, kind: str = "linear", categoricals=tuple(FEATURE_CATEGORICALS),
+                 invalid: str = "keep"):
         self.kind = kind
+        self.invalid = invalid
         self.categoricals = list(categoricals)
         self.means: dict[str, float | None] = {}
         self.model = None
@@ -277,7 +280,7 @@ class ClickFeatures:
         zero = self.kind == "tree"
         self.means = fx.column_means(train, CLICK_NUMERIC, missing_zero=zero)
         idx = [f"{c}_idx" for c in self.categoricals]
-        stages = [StringIndexer(inputCols=self.categoricals, outputCols=idx, handleInvalid="skip",
+        stages = [StringIndexer(inputCols=self.categoricals, outputCols=idx, handleInvalid=self.invalid,
                                 stringOrderType="frequencyDesc")]
         if self.kind == "linear":
             vec = [f"{c}_vec" for c in self.categoricals]
@@ -295,10 +298,6 @@ class ClickFeatures:
     def transform(self, df: DataFrame) -> DataFrame:
         return self.model.transform(self._filled(df))
 
-    def max_arity(self) -> int:
-        indexer = self.model.stages[0]
-        return max((len(labels) for labels in indexer.labelsArray), default=2)
-
 
 def split_clicks(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED):
     rows = ingested(spark, data_dir)
@@ -308,7 +307,7 @@ def split_clicks(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED):
 
 def _prepared(spark: SparkSession, data_dir: str, kind: str = "linear"):
     train, test = split_clicks(spark, data_dir)
-    feats = ClickFeatures(kind).fit(train)
+    feats = ClickFeatures(kind, invalid="skip").fit(train)
     # Reliable checkpoints: every fit below iterates over these rows, so the
     # indexing pipeline runs once and a lost executor never re-runs it.
     tr = cut_lineage(feats.transform(train).select("impression_id", "label", "features"))

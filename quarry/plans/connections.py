@@ -72,7 +72,8 @@ def connection_duration_density(spark: SparkSession, data_dir: str) -> DataFrame
     """
     c = _connections(spark, data_dir).select("label", "duration")
     fit = c.groupBy("label").agg(F.avg("duration").alias("_m"), F.stddev_pop("duration").alias("_s"))
-    return (c.join(fit, "label")
+    # One row per label: sent to all tasks once counted, so that no task gets all records of a label.
+    return (c.join(broadcast_if_small(fit, 10_000), "label")
             .select("label", "duration",
                     normal_density(F.col("duration").cast("double"), F.col("_m"), F.col("_s")).alias("density")))
 

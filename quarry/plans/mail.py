@@ -15,13 +15,12 @@ from quarry.operators.features import hash_split_side
 from quarry.sources.tables import read_table
 
 SPLIT_SEED = 42
-# A corpus with more folders than this is not a labelled class layout.
-MAX_CLASSES = 1000
 
 
-def union_labeled(frames_by_label: dict[str, DataFrame], label_col: str = "class") -> DataFrame:
-    """UNION ALL of several inputs, each tagged with its class."""
-    tagged = [df.withColumn(label_col, F.lit(label)) for label, df in sorted(frames_by_label.items())]
+def union_labeled(frames_by_label: dict[str | None, DataFrame], label_col: str = "class") -> DataFrame:
+    """UNION ALL of several inputs, each tagged with its class; a class may be NULL."""
+    order = sorted(frames_by_label.items(), key=lambda x: (x[0] is None, x[0] or ""))
+    tagged = [df.withColumn(label_col, F.lit(label).cast("string")) for label, df in order]
     return reduce(lambda a, b: a.unionByName(b), tagged)
 
 
@@ -39,10 +38,8 @@ def spam_corpus_load(spark: SparkSession, data_dir: str) -> DataFrame:
     without an empty line has an empty body.
     """
     mail = read_table(spark, data_dir, "mail_messages")
-    classes = [r["folder"] for r in mail.select("folder").distinct().limit(MAX_CLASSES + 1).collect()]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError("too many mail folders to treat as classes")
-    frames = {c: mail.where(F.col("folder") == F.lit(c)) for c in classes if c is not None}
+    classes = [r["folder"] for r in mail.select("folder").distinct().collect()]
+    frames = {c: mail.where(F.col("folder").eqNullSafe(F.lit(c))) for c in classes or [None]}
     return union_labeled(frames).select("message_id", "path", "class", message_body("raw").alias("body"))
 
 
@@ -57,7 +54,7 @@ def spam_naive_bayes(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED)
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="class", outputCol="label", handleInvalid="keep"),
         RegexTokenizer(inputCol="body", outputCol="words", pattern=r"\s+", toLowercase=True, minTokenLength=1),
-        CountVectorizer(inputCol="words", outputCol="features"),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**31 - 1),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=1.0, modelType="multinomial"),
     ])
     model = pipe.fit(train)

@@ -23,12 +23,12 @@ SPLIT_SEED = 42
 # A decimal number: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Words such as nan or inf do not match.
 NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-TRAIN_LINE = rf"^({NUMBER}) ({NUMBER}) ({NUMBER})$"
-TEST_LINE = rf"^\(({NUMBER})\), \[({NUMBER}), ({NUMBER}), ({NUMBER})\]$"
+TRAIN_LINE = rf"^({NUMBER}) ({NUMBER}) ({NUMBER})\z"
+TEST_LINE = rf"^\(({NUMBER})\), \[({NUMBER}), ({NUMBER}), ({NUMBER})\]\z"
 
 
 def _strip_spaces(col: Column) -> Column:
-    return F.regexp_replace(col, r"^ +| +$", "")
+    return F.regexp_replace(col, r"^ +| +\z", "")
 
 
 def parse_point_lines(lines: DataFrame) -> DataFrame:
@@ -151,11 +151,10 @@ def kmeans_cost(spark: SparkSession, data_dir: str, centres=DEFAULT_CENTRES) ->
 def _labelled_split(spark: SparkSession, data_dir: str, seed: int):
     test_pts = _points(spark, data_dir, "test")
     side = hash_split_side(F.col("line_id"), seed)
-    indexer = StringIndexer(inputCol="label_text", outputCol="y", stringOrderType="alphabetAsc",
-                            handleInvalid="keep")
+    indexer = StringIndexer(inputCol="label_text", outputCol="y", stringOrderType="alphabetAsc")
     data = _vectors(test_pts.withColumn("label_text", F.col("label").cast("string")))
     train, test = data.where(side == "train"), data.where(side == "test")
-    idx = indexer.fit(train)
+    idx = indexer.fit(data)  # the classes, whichever side they fall on
     # Iterative fits scan these rows many times: checkpoint them once.
     keep = ["line_id", "features", "y"]
     return (cut_lineage(idx.transform(train).select(*keep)), cut_lineage(idx.transform(test).select(*keep)),
@@ -183,6 +182,6 @@ def points_linear_svm(spark: SparkSession, data_dir: str, C: float = 1.0, seed:
 def points_mlp_classifier(spark: SparkSession, data_dir: str, hidden: int = 512, seed: int = SPLIT_SEED) -> DataFrame:
     """Feed-forward network 3 -> 512 -> classes (softmax) on labelled points; held-out accuracy."""
     train, test, n_classes = _labelled_split(spark, data_dir, seed)
-    mlp = MultilayerPerceptronClassifier(layers=[3, hidden, n_classes + 1], labelCol="y", maxIter=200, seed=seed)
+    mlp = MultilayerPerceptronClassifier(layers=[3, hidden, max(n_classes, 2)], labelCol="y", maxIter=200, seed=seed)
     model = mlp.fit(train)
     return _accuracy_row(spark, train, model.transform(test))

@@ -2,8 +2,9 @@
 
 Each job replays a stored table as a stream (one folder per batch number),
 drains it with ``trigger(availableNow=True)`` under a checkpoint, and writes
-through idempotent per-batch sinks, so stopping and restarting the same job
-on the same checkpoint neither loses nor repeats a batch.
+through sinks keyed by micro-batch, so stopping and restarting the same job
+on the same checkpoint neither loses nor repeats a line, however batches are
+spread over files and micro-batches.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_single_space
-from quarry.operators.relational import one_row_per_key
 from quarry.plans.points import COORDS, parse_point_lines, well_formed
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 from quarry.streaming.kmeans import StreamingKMeans
-from quarry.streaming.replay import drain, overwrite_batches, read_batches, stage_batches
+from quarry.streaming.replay import (
+    FILES_PER_TRIGGER, drain, read_batches, stage_batches, unseen_rows, write_micro_batch,
+)
 
 SOCKET_STREAM_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
@@ -33,44 +35,70 @@ WORD_COUNT_SCHEMA = "word string, n long, batch_no long"
 LINES_SCHEMA = "line_id long, received_at timestamp, value string, batch_no long"
 
 
-def _empty_sink(spark: SparkSession, schema: str, path: str) -> None:
-    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("batch_no").parquet(path)
+def _empty_sink(spark: SparkSession, schema: str, path: str, by: str = "batch_no") -> None:
+    """Make the folder of a table without rows, if it isn't there yet."""
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(by).parquet(path)
 
 
-def batch_word_counts(lines: DataFrame) -> DataFrame:
-    """Words of each batch (split on single spaces, empty words kept), counted per batch."""
-    words = one_row_per_key(lines, ["line_id"]).select("batch_no", F.explode(split_single_space("value")).alias("word"))
-    return words.groupBy("batch_no", "word").agg(F.count(F.lit(1)).alias("n"))
+def word_counts(lines: DataFrame, by: str = "batch_no") -> DataFrame:
+    """Words of each batch, split on single spaces with empty words kept, and how often each occurs."""
+    words = lines.select(by, F.explode(split_single_space("value")).alias("word"))
+    return words.groupBy(by, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def run_word_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                    max_files_per_trigger: int | None = None) -> None:
-    """Drain a staged line stream, writing each batch's word counts to ``sink``."""
+                    max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+    """Drain a staged line stream, writing the word counts of each micro-batch's new lines below ``sink``."""
+    lines, counts = f"{sink}/lines", f"{sink}/counts"
+
+    def count(df: DataFrame, micro_batch: int) -> None:
+        if micro_batch == 0:
+            _empty_sink(spark, "line_id long, batch_no long", lines)
+        new = unseen_rows(df.select("line_id", "batch_no", "value"), "line_id", micro_batch, "batch_no", lines).persist()
+        try:
+            write_micro_batch(word_counts(new), micro_batch, "batch_no", counts)
+            write_micro_batch(new.select("line_id", "batch_no"), micro_batch, "batch_no", lines)
+        finally:
+            new.unpersist()
+
     stream = read_batches(spark, landing, SOCKET_STREAM_SCHEMA, max_files_per_trigger)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, _: overwrite_batches(batch_word_counts(df), "batch_no", sink))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    drain(query)
+    drain(stream.writeStream.foreachBatch(count)
+          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_word_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Counts per batch and word, added up over the micro-batches that a batch's lines came in."""
+    parts = spark.read.schema(f"{WORD_COUNT_SCHEMA}, micro_batch long").parquet(f"{sink}/counts")
+    return parts.groupBy("batch_no", "word").agg(F.sum("n").alias("n"))
 
 
 def stream_word_counts(spark: SparkSession, data_dir: str, out_base: str | None = None) -> DataFrame:
-    """Word counts of every micro-batch of the socket line stream, per batch and not cumulative."""
+    """Word counts of every batch of the socket line stream, per batch and not cumulative."""
     landing = fresh_path(spark, "landing", "socket_lines", out_base)
     sink = fresh_path(spark, "streams", "word_counts", out_base)
     stage_batches(read_table(spark, data_dir, "socket_lines"), "batch_no", landing)
-    _empty_sink(spark, WORD_COUNT_SCHEMA, sink)
+    _empty_sink(spark, WORD_COUNT_SCHEMA, f"{sink}/counts")
     run_word_counts(spark, landing, sink, fresh_path(spark, "checkpoints", "word_counts", out_base))
-    return spark.read.schema(WORD_COUNT_SCHEMA).parquet(sink).select("batch_no", "word", "n")
+    return read_word_counts(spark, sink)
 
 
 def run_lines_to_table(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
     """Drain a staged line stream into a Parquet table, one row per line id."""
+    def add(df: DataFrame, micro_batch: int) -> None:
+        if micro_batch == 0:
+            _empty_sink(spark, LINES_SCHEMA, sink)
+        write_micro_batch(unseen_rows(df, "line_id", micro_batch, "batch_no", sink), micro_batch, "batch_no", sink)
+
     stream = read_batches(spark, landing, SOCKET_STREAM_SCHEMA, max_files_per_trigger)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, _: overwrite_batches(one_row_per_key(df, ["line_id"]), "batch_no", sink))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    drain(query)
+    drain(stream.writeStream.foreachBatch(add)
+          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_lines(spark: SparkSession, sink: str) -> DataFrame:
+    """The table that ``run_lines_to_table`` filled."""
+    rows = spark.read.schema(f"{LINES_SCHEMA}, micro_batch long").parquet(sink)
+    return rows.select("line_id", "batch_no", "received_at", "value")
 
 
 def stream_lines_to_table(spark: SparkSession, data_dir: str, out_base: str | None = None) -> DataFrame:
@@ -80,15 +108,70 @@ def stream_lines_to_table(spark: SparkSession, data_dir: str, out_base: str | No
     stage_batches(read_table(spark, data_dir, "socket_lines"), "batch_no", landing)
     _empty_sink(spark, LINES_SCHEMA, sink)
     run_lines_to_table(spark, landing, sink, fresh_path(spark, "checkpoints", "lines", out_base))
-    return spark.read.schema(LINES_SCHEMA).parquet(sink).select("line_id", "batch_no", "received_at", "value")
-
+    return read_lines(spark, sink)
+
+
+CLICK_STREAM_SCHEMA = "impression_id long, event_time timestamp, label double, logged_day date"
+HOURLY_SCHEMA = "hour timestamp, impressions long, clicks long, day date"
+
+
+def run_click_rates(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                    max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+    """Drain a staged impression stream, writing hourly counts of each micro-batch's new impressions."""
+    seen, hours = f"{sink}/seen", f"{sink}/hours"
+
+    def count(df: DataFrame, micro_batch: int) -> None:
+        if micro_batch == 0:
+            _empty_sink(spark, "impression_id long, day date", seen, "day")
+        valid = df.where(F.col("label").isin(0.0, 1.0) & F.col("event_time").isNotNull())
+        valid = valid.select("impression_id", "event_time", "label", F.to_date("event_time").alias("day"))
+        new = unseen_rows(valid, "impression_id", micro_batch, "day", seen).persist()
+        try:
+            counts = new.groupBy("day", F.date_trunc("hour", "event_time").alias("hour")).agg(
+                F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("long").alias("clicks"))
+            write_micro_batch(counts, micro_batch, "day", hours)
+            write_micro_batch(new.select("impression_id", "day"), micro_batch, "day", seen)
+        finally:
+            new.unpersist()
+
+    stream = read_batches(spark, landing, T._parse_datatype_string(CLICK_STREAM_SCHEMA), max_files_per_trigger)
+    drain(stream.writeStream.foreachBatch(count)
+          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_click_rates(spark: SparkSession, sink: str) -> DataFrame:
+    """Impressions, clicks and click rate per hour so far; late records correct the hour they belong to."""
+    parts = spark.read.schema(f"{HOURLY_SCHEMA}, micro_batch long").parquet(f"{sink}/hours")
+    hours = parts.groupBy("hour").agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    return hours.withColumn("click_rate", F.col("clicks") / F.col("impressions"))
+
+
+def stream_click_rate_hourly(spark: SparkSession, data_dir: str, out_base: str | None = None) -> DataFrame:
+    """Hourly click rate by event time from the impression stream, in the order the records were logged."""
+    landing = fresh_path(spark, "landing", "ad_impressions", out_base)
+    sink = fresh_path(spark, "streams", "click_rates", out_base)
+    log = read_table(spark, data_dir, "ad_impressions")
+    stage_batches(log.select("impression_id", "event_time", "label", F.to_date("logged_at").alias("logged_day")),
+                  "logged_day", landing)
+    _empty_sink(spark, HOURLY_SCHEMA, f"{sink}/hours", "day")
+    run_click_rates(spark, landing, sink, fresh_path(spark, "checkpoints", "click_rates", out_base))
+    return read_click_rates(spark, sink)
+
+
+STREAM_CLICK_RATE_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT impression_id, event_time, label FROM ad_impressions WHERE label IN (0.0, 1.0))
+SELECT date_trunc('hour', event_time) AS hour, count(*) AS impressions, CAST(sum(label) AS BIGINT) AS clicks,
+       sum(label) / count(*) AS click_rate
+FROM d GROUP BY 1
+"""
 
 INITIAL_CENTRES = ((0.0, 0.0, 0.0), (1.0, 1.0, 1.0))
 
 
-def run_streaming_kmeans(spark: SparkSession, landing: str, model: StreamingKMeans, checkpoint: str) -> None:
+def run_streaming_kmeans(spark: SparkSession, landing: str, model: StreamingKMeans, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> None:
     """Drain a staged point stream, training then predicting within each batch."""
-    stream = read_batches(spark, landing, POINT_STREAM_SCHEMA)
+    stream = read_batches(spark, landing, POINT_STREAM_SCHEMA, max_files_per_trigger)
     query = (stream.writeStream
              .foreachBatch(lambda df, epoch: model.process(well_formed(parse_point_lines(df)), epoch))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

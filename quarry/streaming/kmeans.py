@@ -6,11 +6,12 @@ becomes ``w' = w a + m`` and ``c' = (c w a + s) / w'``; with no points only
 ``w' = w a``. Test points of a batch are assigned with the centres as updated
 by that batch.
 
-State is a Parquet table of centres per batch number in the shared folder.
-Each micro-batch reads the latest saved state, applies its batches in
-ascending order (skipping any already applied), writes their centres, then
-scores its test points in one pass against the per-batch centres. A replayed
-micro-batch therefore re-applies nothing.
+The points seen so far and the centres after each batch are Parquet tables in the
+shared folder. A micro-batch adds its new points, goes back to the centres saved before
+the earliest batch among them, and applies the batches from there on in ascending order,
+saving the centres after each. In order of arrival that is the new batch alone; a line
+that comes late has its batch and all later ones applied again. A replayed micro-batch
+finds the same points and gives the same centres.
 """
 
 from __future__ import annotations
@@ -20,22 +21,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.points import COORDS, nearest_centre_id
-from quarry.streaming.replay import overwrite_batches
+from quarry.streaming.replay import overwrite_batches, unseen_rows, write_micro_batch
 
 STATE_SCHEMA = "batch_no long, centre_id int, x1 double, x2 double, x3 double, weight double"
+POINT_SCHEMA = ("line_id long, stream string, label double, x1 double, x2 double, x3 double, "
+                "batch_no long, micro_batch long")
 
 
 class StreamingKMeans:
     def __init__(self, state_dir: str, predictions_dir: str, initial, decay: float = 1.0):
         self.state_dir = state_dir
+        self.points_dir = f"{state_dir}-points"
         self.predictions_dir = predictions_dir
         self.initial = [tuple(float(v) for v in c) for c in initial]
         self.decay = float(decay)
 
-    def latest(self, spark: SparkSession):
-        """``(last batch applied or None, centres, weights)`` from the saved state."""
+    def latest(self, spark: SparkSession, before: int | None = None):
+        """``(last batch applied or None, centres, weights)`` saved, of the batches below ``before``."""
         try:
             state = spark.read.schema(STATE_SCHEMA).parquet(self.state_dir)
+            state = state if before is None else state.where(F.col("batch_no") < before)
             last = state.agg(F.max("batch_no")).first()[0]
         except AnalysisException:
             last = None
@@ -57,30 +62,29 @@ class StreamingKMeans:
             out_w.append(w2)
         return out_c, out_w
 
-    def process(self, points: DataFrame, epoch_id: int) -> None:
-        """``foreachBatch`` body: ``points`` are parsed, distinct well-formed lines of whole batches."""
+    def process(self, points: DataFrame, micro_batch: int) -> None:
+        """``foreachBatch`` body: ``points`` are parsed, well-formed lines of any batches."""
         spark = points.sparkSession
-        pts = points.persist()
-        try:
-            batches = sorted(r["batch_no"] for r in pts.select("batch_no").distinct().collect())
-            last, centres, weights = self.latest(spark)
-            todo = [b for b in batches if last is None or b > last]
-            if not todo:
-                return
-            history = []
-            for b in todo:
-                train = pts.where((F.col("batch_no") == b) & (F.col("stream") == "train"))
-                agg = (train.groupBy(nearest_centre_id(centres).alias("cid"))
-                       .agg(F.count(F.lit(1)).alias("m"), *[F.sum(c).alias(c) for c in COORDS]).collect())
-                sums = {r["cid"]: (r["m"], [r[c] for c in COORDS]) for r in agg}
-                centres, weights = self._update(centres, weights, sums)
-                history += [(int(b), j, *[float(v) for v in c], float(w))
-                            for j, (c, w) in enumerate(zip(centres, weights))]
-            state = spark.createDataFrame(history, STATE_SCHEMA)
-            self._score(pts.where(F.col("batch_no").isin(todo) & (F.col("stream") == "test")), state)
-            overwrite_batches(state, "batch_no", self.state_dir)
-        finally:
-            pts.unpersist()
+        if micro_batch == 0:
+            spark.createDataFrame([], POINT_SCHEMA).write.mode("append").parquet(self.points_dir)
+        new = unseen_rows(points, "line_id", micro_batch, "batch_no", self.points_dir)
+        write_micro_batch(new, micro_batch, "batch_no", self.points_dir)
+        seen = spark.read.schema(POINT_SCHEMA).parquet(self.points_dir)
+        first = seen.where(F.col("micro_batch") == micro_batch).agg(F.min("batch_no")).first()[0]
+        if first is None:
+            return
+        todo = sorted(r[0] for r in seen.where(F.col("batch_no") >= first).select("batch_no").distinct().collect())
+        _, centres, weights = self.latest(spark, before=first)
+        for b in todo:
+            train = seen.where((F.col("batch_no") == b) & (F.col("stream") == "train"))
+            agg = (train.groupBy(nearest_centre_id(centres).alias("cid"))
+                   .agg(F.count(F.lit(1)).alias("m"), *[F.sum(c).alias(c) for c in COORDS]).collect())
+            sums = {r["cid"]: (r["m"], [r[c] for c in COORDS]) for r in agg}
+            centres, weights = self._update(centres, weights, sums)
+            rows = [(int(b), j, *[float(v) for v in c], float(w)) for j, (c, w) in enumerate(zip(centres, weights))]
+            overwrite_batches(spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1), "batch_no", self.state_dir)
+        state = spark.read.schema(STATE_SCHEMA).parquet(self.state_dir).where(F.col("batch_no") >= first)
+        self._score(seen.where((F.col("batch_no") >= first) & (F.col("stream") == "test")), state)
 
     def _score(self, tests: DataFrame, state: DataFrame) -> None:
         """Nearest per-batch centre of each test point, written per batch."""

@@ -1,20 +1,28 @@
-"""Replaying stored batches as a stream, and idempotent batch sinks.
+"""Replaying stored batches as a stream, and sinks that keep every row exactly once.
 
-A stored table with a batch column is laid out as one folder per batch
-(``<landing>/<batch_col>=<k>/``). A file stream over that folder then delivers
-every batch whole, late arrivals included, and the stream's checkpoint records
-which files were consumed, so a restarted query neither loses nor repeats one.
+A stored table with a batch column is laid out as folders per batch
+(``<landing>/<batch_col>=<k>/``), and a file stream over that folder delivers them.
+A batch may arrive in any number of files and micro-batches. The sinks therefore key
+what they write by micro-batch: one that is replayed after a stop replaces its own rows
+and nothing else, and rows that an earlier one wrote are left out.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.relational import one_row_per_key
+
+MICRO_BATCH = "micro_batch"
+# Files that one micro-batch of a replay reads at most.
+FILES_PER_TRIGGER = 32
+
 
 def stage_batches(df: DataFrame, batch_col: str, landing_dir: str) -> None:
-    """Write ``df`` as one Parquet folder per batch value (one file per batch)."""
-    (df.repartition(batch_col).write.mode("overwrite").partitionBy(batch_col).parquet(landing_dir))
+    """Write ``df`` as Parquet folders per batch value; a large batch is spread over several files."""
+    df.hint("rebalance", batch_col).write.mode("append").partitionBy(batch_col).parquet(landing_dir)
 
 
 def read_batches(spark: SparkSession, landing_dir: str, schema: T.StructType,
@@ -27,15 +35,32 @@ def read_batches(spark: SparkSession, landing_dir: str, schema: T.StructType,
 
 
 def overwrite_batches(df: DataFrame, batch_col: str, sink_dir: str) -> None:
-    """Write ``df`` into ``sink_dir`` replacing only the batch folders it holds.
-
-    Replaying a micro-batch rewrites the same folders with the same rows, so
-    the sink never holds a batch twice.
-    """
+    """Write ``df`` into ``sink_dir`` replacing only the batch folders it holds; ``df`` must hold them whole."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(batch_col).parquet(sink_dir))
 
 
+def write_micro_batch(df: DataFrame, micro_batch: int, batch_col: str, sink_dir: str) -> None:
+    """Write the rows of one micro-batch below folders of its own, replacing what an earlier try left there."""
+    (df.withColumn(MICRO_BATCH, F.lit(micro_batch).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_col, MICRO_BATCH).parquet(sink_dir))
+
+
+def unseen_rows(df: DataFrame, key: str, micro_batch: int, batch_col: str, sink_dir: str) -> DataFrame:
+    """One row per ``key`` of a micro-batch, without the keys that earlier micro-batches wrote to ``sink_dir``.
+
+    Copies of a row share its batch value, so only those batches' folders are read.
+    """
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema}
+    batches = [r[0] for r in df.select(batch_col).distinct().collect()]
+    here = F.col(batch_col).isin([b for b in batches if b is not None])
+    written = (df.sparkSession.read
+               .schema(f"{key} {kinds[key]}, {batch_col} {kinds[batch_col]}, {MICRO_BATCH} long").parquet(sink_dir)
+               .where((here | F.col(batch_col).isNull()) & (F.col(MICRO_BATCH) < micro_batch)))
+    return one_row_per_key(df, [key]).join(written.select(key), key, "left_anti").select(*df.columns)
+
+
 def drain(query) -> None:
     """Wait for an ``availableNow`` query to consume all input and stop; re-raise its failure."""
     query.awaitTermination()

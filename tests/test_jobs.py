@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quarry.plans import clicks, hiring, housing, mail, points, ratings, reviews, streams
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
+from quarry.streaming.kmeans import StreamingKMeans
 from quarry.streaming.replay import stage_batches
 
 
@@ -93,39 +94,54 @@ def test_als_recommendation_laws(spark, sf001):
         assert all(a >= b - 1e-6 for a, b in zip(preds, preds[1:]))
 
 
-def _staged_run(spark, table, run, schema, tmp, halves=True):
-    df = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", table)
-    landing, sink, ckpt = (os.path.join(tmp, p) for p in ("landing", "sink", "ckpt"))
-    spark.createDataFrame([], schema).write.mode("overwrite").partitionBy("batch_no").parquet(sink)
-    if halves:
-        stage_batches(df.where(F.col("batch_no") < 50), "batch_no", landing)
-        run(spark, landing, sink, ckpt)
-        (df.where(F.col("batch_no") >= 50).repartition("batch_no").write.mode("append")
-         .partitionBy("batch_no").parquet(landing))
-        run(spark, landing, sink, ckpt)
-        run(spark, landing, sink, ckpt)
-    else:
-        stage_batches(df, "batch_no", landing)
-        run(spark, landing, sink, ckpt)
-    return spark.read.schema(schema).parquet(sink)
+def _staged_run(spark, table, run, tmp, pieces=3, **limits):
+    """Deliver every batch in several files, with a stop and a restart after each piece."""
+    df = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", table).where("batch_no < 20")
+    landing, ckpt = (os.path.join(tmp, p) for p in ("landing", "ckpt"))
+    for k in range(pieces):
+        stage_batches(df.where(F.pmod(F.xxhash64("line_id", "batch_no"), F.lit(pieces)) == k), "batch_no", landing)
+        if k == 0:  # a repeated line that arrives again later
+            again = df.where(F.pmod(F.xxhash64("line_id", "batch_no"), F.lit(pieces)) == 0).limit(50).persist()
+            again.count()
+        else:
+            stage_batches(again, "batch_no", landing)
+        run(spark, landing, ckpt, **limits)
+    run(spark, landing, ckpt, **limits)
 
 
 def test_lines_to_table_survives_restart(spark):
     tmp = tempfile.mkdtemp(prefix="quarry-stream-")
-    got = _staged_run(spark, "socket_lines", streams.run_lines_to_table, streams.LINES_SCHEMA, tmp)
-    rows = got.collect()
-    ids = [r["line_id"] for r in rows]
-    assert len(ids) == len(set(ids))
-    src = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", "socket_lines")
-    assert len(ids) == src.select("line_id").distinct().count()
+    _staged_run(spark, "socket_lines", lambda s, a, c: streams.run_lines_to_table(s, a, f"{tmp}/sink", c), tmp)
+    rows = sorted(map(tuple, streams.read_lines(spark, f"{tmp}/sink").collect()))
+    src = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", "socket_lines").where("batch_no < 20")
+    assert rows == sorted(map(tuple, src.select("line_id", "batch_no", "received_at", "value").distinct().collect()))
 
 
 def test_word_counts_restart_equals_one_pass(spark):
-    a_dir, b_dir = tempfile.mkdtemp(prefix="quarry-a-"), tempfile.mkdtemp(prefix="quarry-b-")
-    a = _staged_run(spark, "socket_lines", streams.run_word_counts, streams.WORD_COUNT_SCHEMA, a_dir)
-    b = _staged_run(spark, "socket_lines", streams.run_word_counts, streams.WORD_COUNT_SCHEMA, b_dir, halves=False)
+    tmp = tempfile.mkdtemp(prefix="quarry-words-")
+    _staged_run(spark, "socket_lines", lambda s, a, c: streams.run_word_counts(s, a, f"{tmp}/sink", c), tmp)
+    src = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", "socket_lines").where("batch_no < 20")
+    want = streams.word_counts(src.select("line_id", "batch_no", "value").distinct())
     key = ["batch_no", "word", "n"]
-    assert sorted(map(tuple, a.select(*key).collect())) == sorted(map(tuple, b.select(*key).collect()))
+    got = streams.read_word_counts(spark, f"{tmp}/sink")
+    assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
+
+
+def test_streaming_kmeans_restart_equals_one_pass(spark):
+    src = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", "point_lines").where("batch_no < 6")
+    found = []
+    for pieces in (1, 2):
+        tmp = tempfile.mkdtemp(prefix="quarry-points-")
+        model = StreamingKMeans(f"{tmp}/state", f"{tmp}/predictions", streams.INITIAL_CENTRES)
+        for k in range(pieces):
+            stage_batches(src.where(F.pmod("line_id", F.lit(pieces)) == k), "batch_no", f"{tmp}/landing")
+            streams.run_streaming_kmeans(spark, f"{tmp}/landing", model, f"{tmp}/ckpt")
+        _, centres, weights = model.latest(spark)
+        clusters = spark.read.schema("line_id long, label double, cluster int, batch_no long").parquet(f"{tmp}/predictions")
+        found.append((np.array(centres), weights, sorted((r["line_id"], r["cluster"]) for r in clusters.collect())))
+    assert np.allclose(found[0][0], found[1][0]) and found[0][1] == found[1][1] and found[0][2] == found[1][2]
+    train = points.well_formed(points.parse_point_lines(src)).where("stream = 'train'").count()
+    assert sum(found[0][1]) == 2 + train
 
 
 def test_streaming_kmeans_matches_sequential_loop(spark, sf001):
