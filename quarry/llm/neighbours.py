@@ -21,7 +21,7 @@ from quarry.session import ship_package
 
 NEAREST = 5
 #: Vectors that the lists are laid out from at most, and about how many of these make up a list.
-SAMPLE = 20_000
+SAMPLE = 10_000
 LIST_SIZE = 64
 #: Lists that a boundary vector is kept in at most, and how much farther their centres may be.
 COPIES = 4
@@ -58,7 +58,7 @@ class CentreGraph:
         count = len(centres)
         edges = np.random.default_rng(7).integers(0, count, (count, near + far))
         for at in range(0, count, BLOCK):
-            gaps = 2 - 2 * centres[at : at + BLOCK] @ centres.T
+            gaps = (centres**2).sum(axis=1) - 2 * centres[at : at + BLOCK] @ centres.T
             closest = np.argsort(gaps, axis=1, kind="stable")[:, :near]
             edges[at : at + BLOCK, : closest.shape[1]] = closest
         self.edges = edges
@@ -75,7 +75,7 @@ class CentreGraph:
         while len(row):
             gap = np.sqrt(np.maximum(((x[row] - self.centres[at]) ** 2).sum(axis=1), 0))
             distance[row, at] = gap
-            on = gap <= distance[row].min(axis=1) * max(ratio, 1.05) if len(row) < 4096 else gap <= distance.min(axis=1)[row] * max(ratio, 1.05)
+            on = gap <= distance.min(axis=1)[row] * max(ratio, 1.05)
             row, at = np.repeat(row[on], self.edges.shape[1]), self.edges[at[on]].ravel()
             pairs = np.unique(row * len(self.centres) + at)
             row, at = pairs // len(self.centres), pairs % len(self.centres)
@@ -87,17 +87,21 @@ class CentreGraph:
 
 def learned_ratio(x: np.ndarray, graph: CentreGraph, k: int, recall: float = RECALL) -> float:
     """How much farther than the closest centre a search has to look to find ``recall`` of the sample's neighbours."""
-    queries = np.linspace(0, len(x) - 1, min(len(x), 500)).astype(np.int64)
+    home = np.concatenate([_gaps(x[at : at + BLOCK], graph.centres).argmin(axis=1) for at in range(0, len(x), BLOCK)])
+    queries = np.linspace(0, len(x) - 1, min(len(x), 300)).astype(np.int64)
     likeness = x[queries] @ x.T
     likeness[np.arange(len(queries)), queries] = -np.inf
     found = np.argsort(-likeness, axis=1, kind="stable")[:, : min(k, len(x) - 1)]
-    centres = ((x[:, None] - graph.centres[None]) ** 2).sum(axis=2) if len(x) * len(graph.centres) < 1e5 else 2 - 2 * x @ graph.centres.T + (graph.centres**2).sum(axis=1)
-    gaps = np.sqrt(np.maximum(centres, 0))
-    home = gaps.argmin(axis=1)
-    needed = gaps[queries[:, None], home[found]] / np.maximum(gaps[queries].min(axis=1, keepdims=True), 1e-9)
+    gaps = _gaps(x[queries], graph.centres)
+    needed = gaps[np.arange(len(queries))[:, None], home[found]] / np.maximum(gaps.min(axis=1, keepdims=True), 1e-9)
     return float(np.quantile(needed, recall)) if needed.size else 1.0
 
 
+def _gaps(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Distances from rows of length one to centres."""
+    return np.sqrt(np.maximum(1 - 2 * x @ centres.T + (centres**2).sum(axis=1), 0))
+
+
 def usable(column: str) -> F.Column:
     """Whether a vector has components, none of them NULL or not finite, and a length above zero."""
     finite = F.forall(column, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
