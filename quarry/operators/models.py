@@ -12,10 +12,17 @@ import math
 from math import comb
 
 import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.stats import t_two_sided_p
+
+
+def _slope_p_value(points: DataFrame) -> float:
+    """Two-sided p value of the slope of y on x."""
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(points)
+    return float(LinearRegression(labelCol="y", solver="normal").fit(rows).summary.pValues[0])
 
 
 def fit_line(df: DataFrame, x: str, y: str) -> dict:
@@ -38,7 +45,7 @@ def fit_line(df: DataFrame, x: str, y: str) -> dict:
         sse = max(syy - slope * sxy, 0.0)
         se = math.sqrt(sse / (n - 2) / sxx)
         out["std_err"] = se
-        out["p_value"] = 0.0 if se == 0 else t_two_sided_p(slope / se, n - 2)
+        out["p_value"] = 0.0 if se == 0 else _slope_p_value(d.select(X.alias("x"), Y.alias("y")))
     return out
 
 

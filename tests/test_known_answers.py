@@ -190,11 +190,17 @@ def test_streaming_kmeans_update_known():
     assert w == pytest.approx([2.5, 0.5])
 
 
-def test_student_t_p_values():
-    assert stats.t_two_sided_p(2.0, 10) == pytest.approx(0.0733880, abs=1e-6)
-    assert stats.t_two_sided_p(1.0, 1) == pytest.approx(0.5, abs=1e-12)
-    assert stats.t_two_sided_p(0.0, 5) == pytest.approx(1.0)
-    assert stats.t_two_sided_p(1.959964, 1e7) == pytest.approx(0.05, abs=1e-5)
+def _two_sided_p(t, dof):
+    """Student t tail by the trapezoid rule, over angles so that the range is finite."""
+    angle = np.linspace(math.atan(abs(t) / math.sqrt(dof)), math.pi / 2, 200_001)
+    density = np.cos(angle) ** (dof - 1)
+    front = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(math.pi)
+    return 2 * front * float(np.trapezoid(density, angle))
+
+
+def test_two_sided_p_of_published_quantiles():
+    assert _two_sided_p(2.228, 10) == pytest.approx(0.05, abs=2e-4)
+    assert _two_sided_p(12.706, 1) == pytest.approx(0.05, abs=2e-4)
 
 
 def test_fit_line_matches_numpy(spark):
@@ -208,7 +214,7 @@ def test_fit_line_matches_numpy(spark):
     se = math.sqrt(resid @ resid / (len(x) - 2) / np.sum((x - x.mean()) ** 2))
     assert fit["slope"] == pytest.approx(slope) and fit["intercept"] == pytest.approx(intercept)
     assert fit["r"] == pytest.approx(np.corrcoef(x, y)[0, 1]) and fit["std_err"] == pytest.approx(se)
-    assert fit["p_value"] == pytest.approx(stats.t_two_sided_p(slope / se, len(x) - 2))
+    assert fit["p_value"] == pytest.approx(_two_sided_p(slope / se, len(x) - 2))
 
 
 def test_polynomial_matches_numpy(spark):
