@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 # Characters stripped from both ends of a categorical value: space and tab.
 _EDGE_CHARS = " \t"
 
+# Characters that would end a field or a line, with their codes; the percent sign comes first.
+_FIELD_CODES = [("%", "%25"), (",", "%2C"), ("\n", "%0A"), ("\r", "%0D")]
+
+# A decimal number: optional sign, digits with an optional fraction (or a bare
+# fraction), optional exponent. Words such as nan or inf do not match.
+NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+
 # Everything after the end of the first empty line; an empty line holds nothing
 # or a lone carriage return. DOTALL so the body may span lines.
 _BODY_AFTER_BLANK_LINE = r"(?s)^(?:|.*?\n)\r?\n(.*)$"
@@ -23,6 +30,29 @@ def blank_to_null(col: Column | str) -> Column:
     return F.nullif(F.btrim(c, F.lit(_EDGE_CHARS)), F.lit(""))
 
 
+def finite_number(col: Column | str) -> Column:
+    """Text as a double; NULL where it isn't a finite decimal number, instead of an error."""
+    c = F.col(col) if isinstance(col, str) else col
+    number = F.when(c.rlike(rf"^{NUMBER}\z"), c.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def escape_field(col: Column | str) -> Column:
+    """Text that can stand between the commas of one line: ``%``, comma and line ends as percent codes."""
+    c = F.col(col) if isinstance(col, str) else col
+    for char, code in _FIELD_CODES:
+        c = F.replace(c, F.lit(char), F.lit(code))
+    return c
+
+
+def unescape_field(col: Column | str) -> Column:
+    """The text that ``escape_field`` was given."""
+    c = F.col(col) if isinstance(col, str) else col
+    for char, code in reversed(_FIELD_CODES):
+        c = F.replace(c, F.lit(code), F.lit(char))
+    return c
+
+
 def text_length(col: Column | str) -> Column:
     """Number of Unicode characters; 0 for NULL text."""
     c = F.col(col) if isinstance(col, str) else col

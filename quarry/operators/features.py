@@ -8,9 +8,12 @@ Applying it is a column expression over the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.evaluation import prefix_sums
+from quarry.session import cut_lineage
+
 
 def column_means(df: DataFrame, cols: list[str], missing_zero: bool = False) -> dict[str, float | None]:
     """Mean of each column over its non-NULL values (and non-zero ones if ``missing_zero``)."""
@@ -73,11 +76,22 @@ def fill_modes(df: DataFrame, modes: dict[str, str | None]) -> DataFrame:
 def frequency_codes(df: DataFrame, cols: list[str]) -> DataFrame:
     """``(column_name, value, frequency, code)``: codes 0..n-1 by falling frequency, ties by value.
 
-    The ranking window runs per column over distinct values only (the size of
-    the fitted encoder), never over raw rows.
+    All columns' distinct values are put in one distributed order, column by column, so
+    no task holds a column's whole vocabulary; a code is the distance to its column's first place.
     """
-    w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
-    return value_frequencies(df, cols).withColumn("code", (F.row_number().over(w) - 1).cast("int"))
+    order = F.struct("column_name", (-F.col("frequency")).alias("f"), "value")
+    places = cut_lineage(prefix_sums(value_frequencies(df, cols).select("*", order.alias("place"), F.lit(1).alias("one")),
+                                     "place", ["one"], descending=False))
+    first = places.groupBy("column_name").agg(F.min("cum_one").alias("first"))  # one row per column
+    return places.join(F.broadcast(first), "column_name").select(
+        "column_name", "value", "frequency", (F.col("cum_one") - F.col("first")).cast("int").alias("code"))
+
+
+def dense_codes(df: DataFrame, col: str) -> DataFrame:
+    """``(col, code)``: the distinct values of a column numbered from 0 in their order, for models that take small ids only."""
+    values = df.select(col).distinct().withColumn("one", F.lit(1))
+    return cut_lineage(prefix_sums(values, col, ["one"], descending=False)
+                       .select(col, (F.col("cum_one") - 1).cast("int").alias("code")))
 
 
 def hash_split_side(key: Column, seed: int, train_share: float = 0.8) -> Column:

@@ -167,5 +167,3 @@ def spearman_pair(df: DataFrame, x: str, y: str) -> float | None:
     v = float(Correlation.corr(vec, "_v", "spearman").first()[0].toArray()[0][1])
     return None if math.isnan(v) else max(-1.0, min(1.0, v))
 
-
-# --- Student t distribution (for p-values of fitted coefficients) -------------

@@ -12,6 +12,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.text import NUMBER, finite_number
 from quarry.operators.features import hash_split_side
 from quarry.operators.relational import one_row_per_key
 from quarry.session import cut_lineage, fresh_path
@@ -20,9 +21,6 @@ from quarry.sources.tables import read_table
 COORDS = ["x1", "x2", "x3"]
 SPLIT_SEED = 42
 
-# A decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. Words such as nan or inf do not match.
-NUMBER = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 TRAIN_LINE = rf"^({NUMBER}) ({NUMBER}) ({NUMBER})\z"
 TEST_LINE = rf"^\(({NUMBER})\), \[({NUMBER}), ({NUMBER}), ({NUMBER})\]\z"
 
@@ -77,6 +75,34 @@ def point_lines_parse(spark: SparkSession, data_dir: str, out_base: str | None =
     return well_formed(parsed)
 
 
+# The lines of each style: a label, a comma and that many features between single spaces.
+LABELLED_STYLES = {"many": 3, "one": 1}
+
+
+def parse_labelled_lines(lines: DataFrame) -> DataFrame:
+    """``(style, value)`` lines with their label and features; both are NULL for malformed lines.
+
+    A well-formed line is one finite number, a comma, and as many finite numbers
+    between single spaces as its style has. Lines of an unknown style are malformed.
+    """
+    parts = F.split("value", ",", -1)
+    features = F.transform(F.split(F.get(parts, 1), " ", -1), finite_number)
+    size = F.coalesce(*[F.when(F.col("style") == style, n) for style, n in LABELLED_STYLES.items()])
+    label = finite_number(F.get(parts, 0))
+    parsed = lines.select("style", "value", F.size(parts).alias("n_parts"), label.alias("label"), features.alias("features"), size.alias("size"))
+    ok = ((F.col("n_parts") == 2) & F.col("label").isNotNull() & (F.size("features") == F.col("size"))
+          & F.forall("features", lambda x: x.isNotNull()))
+    return parsed.select("style", "value", F.when(ok, F.col("label")).alias("label"), F.when(ok, F.col("features")).alias("features"))
+
+
+def load_labelled_lines(spark: SparkSession, path: str, out_base: str | None = None) -> DataFrame:
+    """Label and features of each well-formed line below ``path/style=<style>``; the others go to quarantine."""
+    parsed = parse_labelled_lines(spark.read.schema("value string, style string").text(path))
+    (parsed.where(F.col("label").isNull()).select("style", "value")
+     .write.mode("overwrite").parquet(fresh_path(spark, "quarantine", "labelled_lines", out_base)))
+    return parsed.where(F.col("label").isNotNull()).select("style", "label", "features")
+
+
 def _points(spark: SparkSession, data_dir: str, stream: str) -> DataFrame:
     return (well_formed(parse_point_lines(read_table(spark, data_dir, "point_lines")))
             .where(F.col("stream") == stream))

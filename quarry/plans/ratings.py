@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import similarity as sim
-from quarry.session import broadcast_if_small, fresh_path, shared_dir, ship_package
+from quarry.operators.evaluation import regression_metrics
+from quarry.operators.features import dense_codes, hash_split_side
+from quarry.session import broadcast_if_small, cut_lineage, fresh_path, shared_dir, ship_package
 from quarry.sources.tables import read_table
 
 # Catalogue size bound for broadcasting title lookups without a shuffle.
@@ -378,19 +380,90 @@ def fit_als(means: DataFrame, rank: int = 10, max_iter: int = 20, reg: float = 0
     return als.fit(means)
 
 
+def _coded(means: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Ratings with ids numbered from 0 (ALS takes 32-bit ids only), and the users' and items' numbers."""
+    users = dense_codes(means, "user_id").withColumnRenamed("code", "user_code")
+    items = dense_codes(means, "item_id").withColumnRenamed("code", "item_code")
+    coded = means.join(users, "user_id").join(items, "item_id")
+    return coded.select(F.col("user_code").alias("user_id"), F.col("item_code").alias("item_id"), "rating"), users, items
+
+
 def als_recommendations(spark: SparkSession, data_dir: str, users=None, k: int = 10) -> DataFrame:
     """Each user's k best-predicted items with titles; already rated items are not excluded."""
-    means = sim.user_item_means(_ratings(spark, data_dir))
+    means, user_codes, item_codes = _coded(sim.checkpointed_means(_ratings(spark, data_dir)))
     model = fit_als(means)
     if users is None:
         recs = model.recommendForAllUsers(k)
     else:
-        subset = spark.createDataFrame([(int(u),) for u in users], "user_id long")
-        recs = model.recommendForUserSubset(subset, k)
-    flat = recs.select(F.col("user_id").cast("long").alias("user_id"),
-                       F.posexplode("recommendations").alias("pos", "rec"))
-    out = flat.select("user_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                      F.col("rec.item_id").cast("long").alias("item_id"),
+        subset = spark.createDataFrame([(int(u),) for u in users], "user_id long").join(user_codes, "user_id")
+        recs = model.recommendForUserSubset(subset.select(F.col("user_code").alias("user_id")), k)
+    flat = recs.select(F.col("user_id").alias("user_code"), F.posexplode("recommendations").alias("pos", "rec"))
+    out = flat.select("user_code", (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.item_id").alias("item_code"),
                       F.col("rec.rating").cast("double").alias("predicted_rating"))
-    return (out.join(_titles(spark, data_dir), "item_id", "left")
+    return (out.join(user_codes, "user_code").join(item_codes, "item_code")
+            .join(_titles(spark, data_dir), "item_id", "left")
             .select("user_id", "rank", "item_id", "title", "predicted_rating"))
+
+
+RANKS, REGULARISATIONS = (5, 10), (0.01, 0.1, 1.0)
+
+
+def rating_model_selection(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Held-out error of each factorisation setting beside that of the items' mean ratings, and which is best.
+
+    User-item pairs are split about 80/20 by a seeded hash. Test pairs whose user or item
+    has no training pair are left out. Ties go to the lower rank, then the higher regularisation.
+    """
+    means, _, _ = _coded(sim.checkpointed_means(_ratings(spark, data_dir)))
+    means = cut_lineage(means.withColumn("side", hash_split_side(F.struct("user_id", "item_id"), seed)))
+    train = means.where("side = 'train'").drop("side")
+    item_means = train.groupBy("item_id").agg(F.avg("rating").alias("item_mean"))
+    test = cut_lineage(means.where("side = 'test'").drop("side").join(item_means, "item_id")
+                       .join(train.select("user_id").distinct(), "user_id", "left_semi"))
+    n_train = train.count()
+    base = regression_metrics(test, "rating", "item_mean")
+    errors = {}
+    for rank in RANKS:
+        for reg in REGULARISATIONS:
+            scored = fit_als(train, rank=rank, reg=reg).transform(test) if base["n"] else None
+            errors[rank, reg] = regression_metrics(scored, "rating")["rmse"] if scored else None
+    best = min(errors, key=lambda s: (errors[s] is None, errors[s] or 0.0, s[0], -s[1]))
+    rows = [(*s, n_train, base["n"], error, base["rmse"], s == best) for s, error in errors.items()]
+    return spark.createDataFrame(rows, "rank int, regularisation double, n_train long, n_test long, test_rmse double, "
+                                       "item_mean_rmse double, chosen boolean")
+
+
+ITEM_BASED_RECOMMENDATIONS_SQL = _COSINE_ALL_CTE + """,
+both_ways AS (SELECT item_a AS item_id, item_b AS neighbour_id, score FROM c
+              UNION ALL SELECT item_b, item_a, score FROM c),
+near AS (SELECT * FROM both_ways
+         QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY round(score, 10) DESC, neighbour_id) <= 20),
+votes AS (SELECT m.user_id, near.item_id, round(sum(score * r) / sum(score), 6) AS predicted_rating, count(*) AS n_used
+          FROM near JOIN m ON m.item_id = near.neighbour_id WHERE score > 0 GROUP BY ALL),
+best AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY predicted_rating DESC, n_used DESC, item_id) AS INTEGER) AS rank
+         FROM votes ANTI JOIN m USING (user_id, item_id))
+SELECT user_id, rank, item_id, title, predicted_rating, n_used
+FROM best LEFT JOIN catalog_titles USING (item_id) WHERE rank <= 10
+"""
+
+
+def item_based_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each user's n best unrated items, rated by how the user rated the items' nearest neighbours.
+
+    A prediction is the mean of the user's ratings among an item's neighbours, weighted by
+    their scores. The user's own rated pairs go through the same aggregate as markers, so
+    leaving them out takes no further shuffle.
+    """
+    means = sim.checkpointed_means(_ratings(spark, data_dir))
+    near = item_neighbours(spark, data_dir).where("score > 0").select("item_id", "neighbour_id", "score")
+    votes = (means.withColumnRenamed("item_id", "neighbour_id").join(near, "neighbour_id")
+             .select("user_id", "item_id", "score", (F.col("score") * F.col("rating")).alias("weighted")))
+    rated = means.select("user_id", "item_id", F.lit(None).cast("double").alias("score"), F.lit(None).cast("double").alias("weighted"))
+    predicted = (votes.unionByName(rated).groupBy("user_id", "item_id")
+                 .agg(F.round(F.sum("weighted") / F.sum("score"), 6).alias("predicted_rating"),
+                      F.count("score").alias("n_used"), F.count(F.lit(1)).alias("n_rows"))
+                 .where("n_used = n_rows").drop("n_rows"))
+    best = Window.partitionBy("user_id").orderBy(F.col("predicted_rating").desc(), F.col("n_used").desc(), "item_id")
+    return (predicted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .join(_titles(spark, data_dir), "item_id", "left")
+            .select("user_id", "rank", "item_id", "title", "predicted_rating", "n_used"))

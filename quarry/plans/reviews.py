@@ -16,7 +16,7 @@ from quarry.functions.text import split_single_space, text_length, words_lower
 from quarry.operators.relational import one_row_per_key
 from quarry.operators.stats import column_stats, pearson_pair, spearman_pair
 from quarry.session import fresh_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import SCHEMAS, read_table
 
 _DISTINCT_CTE = """
 r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id) AS k FROM product_reviews) WHERE k = 1),
@@ -59,6 +59,27 @@ def review_load(spark: SparkSession, data_dir: str, out_base: str | None = None)
     return spark.read.parquet(path)
 
 
+def review_json_lines(reviews: DataFrame) -> DataFrame:
+    """One JSON object per review as ``value``; a NULL column has no key."""
+    return reviews.select(F.to_json(F.struct(*reviews.columns)).alias("value"))
+
+
+def load_review_json(spark: SparkSession, path: str, out_base: str | None = None) -> DataFrame:
+    """Typed reviews from JSON lines; lines that aren't a complete JSON object go to quarantine unchanged.
+
+    Each line is read as a member of an object that goes on after it, so that neither a
+    line that breaks off nor one with text behind its object can pass. Absent keys, and
+    values of another type, are NULL.
+    """
+    wrapped = F.concat(F.lit('{"review":'), "value", F.lit(',"complete":true}'))
+    schema = T.StructType([T.StructField("review", SCHEMAS["product_reviews"]), T.StructField("complete", T.BooleanType())])
+    parsed = spark.read.text(path).select("value", F.from_json(wrapped, schema).alias("line"))
+    ok = F.coalesce(F.col("line.complete") & F.col("line.review").isNotNull(), F.lit(False))
+    (parsed.where(~ok).select("value")
+     .write.mode("overwrite").text(fresh_path(spark, "quarantine", "review_json", out_base)))
+    return parsed.where(ok).select("line.review.*")
+
+
 REVIEW_STATS_SQL = f"""
 WITH {_DISTINCT_CTE}
 SELECT 'review_length' AS column_name, count(review_length) AS n, avg(review_length) AS mean,

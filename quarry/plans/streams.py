@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.text import split_single_space
+from quarry.functions.text import split_single_space, unescape_field
 from quarry.plans.points import COORDS, parse_point_lines, well_formed
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 from quarry.streaming.kmeans import StreamingKMeans
 from quarry.streaming.replay import (
-    FILES_PER_TRIGGER, drain, read_batches, stage_batches, unseen_rows, write_micro_batch,
+    FILES_PER_TRIGGER, drain, overwrite_batches, read_batches, run_each_batch, stage_batches, text_stream, unseen_rows,
+    write_micro_batch,
 )
 
 SOCKET_STREAM_SCHEMA = T.StructType([
@@ -165,6 +166,45 @@ SELECT date_trunc('hour', event_time) AS hour, count(*) AS impressions, CAST(sum
 FROM d GROUP BY 1
 """
 
+ATTACK_COUNTS_SCHEMA = "service string, connections long, attacks long, micro_batch long"
+# Places of the two fields in a 42-field connection line.
+SERVICE_FIELD, LABEL_FIELD = 2, 41
+
+
+def run_attack_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                      max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+    """Drain a folder of connection lines, writing each micro-batch's connections and attacks per service.
+
+    Every line counts, also one that equals another. A micro-batch that is replayed
+    after a stop replaces its own counts.
+    """
+    def count(df: DataFrame, micro_batch: int) -> None:
+        fields = F.split("value", ",", -1)
+        label = unescape_field(F.get(fields, LABEL_FIELD))
+        counts = (df.select(F.get(fields, SERVICE_FIELD).alias("service"), label.alias("label")).groupBy("service")
+                  .agg(F.count(F.lit(1)).alias("connections"),
+                       F.count_if(~F.col("label").isin("normal.", "normal")).alias("attacks")))
+        overwrite_batches(counts.select(unescape_field("service").alias("service"), "connections", "attacks",
+                                        F.lit(micro_batch).cast("long").alias("micro_batch")), "micro_batch", sink)
+
+    drain(run_each_batch(text_stream(spark, landing, max_files_per_trigger), count, checkpoint))
+
+
+def read_attack_rates(spark: SparkSession, sink: str) -> DataFrame:
+    """Connections, attacks and the share of attacks per service so far."""
+    parts = spark.read.schema(ATTACK_COUNTS_SCHEMA).parquet(sink)
+    totals = parts.groupBy("service").agg(F.sum("connections").alias("connections"), F.sum("attacks").alias("attacks"))
+    return totals.withColumn("attack_share", F.col("attacks") / F.col("connections"))
+
+
+def attack_rates(spark: SparkSession, landing: str, out_base: str | None = None) -> DataFrame:
+    """Each service's share of attacks in the connection lines that a folder holds, read as a stream."""
+    sink = fresh_path(spark, "streams", "attack_counts", out_base)
+    _empty_sink(spark, ATTACK_COUNTS_SCHEMA, sink, "micro_batch")
+    run_attack_counts(spark, landing, sink, fresh_path(spark, "checkpoints", "attack_counts", out_base))
+    return read_attack_rates(spark, sink)
+
+
 INITIAL_CENTRES = ((0.0, 0.0, 0.0), (1.0, 1.0, 1.0))
 
 

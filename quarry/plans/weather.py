@@ -8,11 +8,13 @@ a degree Celsius and are reported in Fahrenheit.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.numeric import MISSING_MARKER, tenths_c_to_f
-from quarry.session import fresh_path
+from quarry.session import cut_lineage, fresh_path, ship_package
 from quarry.sources.tables import read_table
 
 _TMAX_CTE = """
@@ -108,3 +110,50 @@ def weather_load(spark: SparkSession, data_dir: str, out_base: str | None = None
     (written.where(F.col("value").isNull()).withColumn("reason", F.lit("missing value"))
      .write.mode("overwrite").parquet(fresh_path(spark, "quarantine", "weather_readings", out_base)))
     return written
+
+
+# Step variance of the level as a share of the noise variance: the settings among which each station chooses.
+LEVEL_STEPS = np.concatenate([[0.0], np.logspace(-4, 2, 25)])
+
+
+def forecast_level(days: np.ndarray, temps: np.ndarray) -> float:
+    """Forecast of an ARIMA(0, 1, 1) series, the same for every later day.
+
+    The model is fitted in its local-level form, which allows for missing days: a level that
+    wanders from day to day, measured with noise. All ``LEVEL_STEPS`` are filtered side by side
+    and the likeliest one's last level is the forecast. ``days`` are ascending day numbers.
+    """
+    level = np.full(len(LEVEL_STEPS), temps[0])
+    variance = np.ones(len(LEVEL_STEPS))
+    squares, log_scale = np.full(len(LEVEL_STEPS), 1e-9), np.zeros(len(LEVEL_STEPS))
+    for gap, temp in zip(np.diff(days), temps[1:]):
+        variance = variance + gap * LEVEL_STEPS
+        scale, error = variance + 1.0, temp - level
+        level = level + variance / scale * error
+        variance = variance / scale
+        squares += error * error / scale
+        log_scale += np.log(scale)
+    return float(level[np.argmin((len(temps) - 1) * np.log(squares) + log_scale)])
+
+
+def station_temperature_forecast(spark: SparkSession, data_dir: str, horizon: int = 30) -> DataFrame:
+    """Daily maximum temperature of the last ``horizon`` days per station, forecast from the days before.
+
+    A station's day is its highest reading that has no quality flag; days may be missing.
+    One row per station and forecast day, with what was measured, if anything.
+    """
+    ship_package(spark)
+    readings = read_table(spark, data_dir, "weather_readings").where("q_flag IS NULL AND obs_day RLIKE '^[0-9]{8}\\\\z'")
+    daily = cut_lineage(tmax_readings(readings).withColumn("day", F.try_to_date("obs_day", "yyyyMMdd"))
+                        .where("day IS NOT NULL").groupBy("station", "day").agg(F.max("temp_f").alias("temp_f")))
+    cut = F.date_sub(F.lit(daily.agg(F.max("day")).first()[0]).cast("date"), horizon)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("day")
+        return pd.DataFrame({"station": pdf["station"][:1], "forecast_f": forecast_level(pdf["day"].to_numpy(), pdf["temp_f"].to_numpy())})
+
+    past = daily.where(F.col("day") <= cut).select("station", F.unix_date("day").alias("day"), "temp_f")
+    ahead = F.explode(F.sequence(F.date_add(cut, 1), F.date_add(cut, horizon)))
+    forecasts = past.groupBy("station").applyInPandas(fit, "station string, forecast_f double").select("*", ahead.alias("day"))
+    return (forecasts.join(daily, ["station", "day"], "left")
+            .select("station", F.date_format("day", "yyyyMMdd").alias("obs_day"), "forecast_f", F.col("temp_f").alias("actual_f")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.text import blank_to_null
+from quarry.functions.text import NUMBER, blank_to_null
 from quarry.sources.tables import CLICK_CATEGORICAL, CLICK_NUMERIC, SCHEMAS
 
 
@@ -46,6 +46,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
+def field_types(records: DataFrame) -> DataFrame:
+    """Narrowest type and number of gaps of each text column: ``position, inferred_type, n_missing``.
+
+    ``bigint`` if all values present are whole numbers of 64 bits, else ``double`` if all are
+    numbers (NaN and infinities too), else ``string``, also for a column without values. Spaces
+    and tabs around a value don't count; one then empty is missing.
+    """
+    cells = records.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in records.columns])).alias("position", "value"))
+    cells = cells.select("position", blank_to_null("value").alias("value"))
+    value = F.col("value")
+    whole = F.when(value.isNotNull(), value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull())
+    number = value.rlike(rf"^(?:{NUMBER}|[+-]?(?i:nan|inf|infinity))\z")
+    kind = (F.when(F.count("value") == 0, "string").when(F.every(whole), "bigint")
+            .when(F.every(number), "double").otherwise("string"))
+    return cells.groupBy("position").agg(kind.alias("inferred_type"), F.count_if(value.isNull()).alias("n_missing"))
+
+
 def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """One JSON record per line; absent keys read as NULL."""
     return spark.read.schema(schema).json(path)

@@ -83,6 +83,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "point_lines": _fields(
         ("line_id", L), ("batch_no", L), ("arrived_at", TS), ("stream", S), ("line", S),
     ),
+    "documents": _fields(("doc_id", L), ("text", S), ("lang", S), ("source", S), ("n_chars", L)),
     "socket_lines": _fields(("line_id", L), ("batch_no", L), ("received_at", TS), ("value", S)),
 }
 

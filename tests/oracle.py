@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -26,6 +27,8 @@ def run_sql(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
