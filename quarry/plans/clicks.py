@@ -300,7 +300,8 @@ class ClickFeatures:
 
 
 def split_clicks(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED):
-    rows = ingested(spark, data_dir)
+    """Training and test impressions, cleaned and deduplicated once for all the passes over them."""
+    rows = cut_lineage(ingested(spark, data_dir).select("impression_id", "label", *CLICK_NUMERIC, *FEATURE_CATEGORICALS))
     side = fx.hash_split_side(F.col("impression_id"), seed, TRAIN_SHARE)
     return rows.where(side == "train"), rows.where(side == "test")
 
@@ -308,11 +309,16 @@ def split_clicks(spark: SparkSession, data_dir: str, seed: int = SPLIT_SEED):
 def _prepared(spark: SparkSession, data_dir: str, kind: str = "linear"):
     train, test = split_clicks(spark, data_dir)
     feats = ClickFeatures(kind, invalid="skip").fit(train)
-    # Reliable checkpoints: every fit below iterates over these rows, so the
-    # indexing pipeline runs once and a lost executor never re-runs it.
-    tr = cut_lineage(feats.transform(train).select("impression_id", "label", "features"))
-    te = cut_lineage(feats.transform(test).select("impression_id", "label", "features"))
-    return tr, te
+    # Every fit below iterates over these rows, so they are written once. The names of all
+    # one-hot levels, which would travel with each task of each iteration, are left out.
+    return tuple(_written(feats.transform(side).select("impression_id", "label", "features")
+                          .withMetadata("features", {})) for side in (train, test))
+
+
+def _written(df: DataFrame) -> DataFrame:
+    path = fresh_path(df.sparkSession, "tables", "click_features")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 SWEEP = (
