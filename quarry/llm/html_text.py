@@ -27,10 +27,11 @@ STOP_WORDS = frozenset("""
     al como con del el era esta este hay las lo los más no nos para pero por se si sin su sus también una y ya
 """.split())
 
-#: A comment, an element whose content is no text, a tag, a tag with a broken quote, or a declaration.
+#: A comment, a self-closed drawing or formula, an element whose content is no text, a tag, a tag with a broken quote, or a declaration.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|title|head\b(?=[^>]*/>))\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
     r"|<[!?][^>]*>",

@@ -248,6 +248,13 @@ def test_main_text_leaves_the_rest_out(spark):
     assert html_text.main_text(plain) == f"Title {good} So it is. {good}"
 
 
+def test_main_text_goes_on_after_custom_and_self_closed_elements():
+    good = "It is the text of the page that we are after, and it has all of the words that a text has in it."
+    for tag in ("<svg-icon name=x></svg-icon>", "<title-bar></title-bar>", '<svg viewBox="0 > 1"/>', "<math />", "<select-box>", "<svg><path/><text>no</text></svg>"):
+        assert html_text.main_text(f"<p>{good}</p>{tag}<p>{good}</p>") == f"{good} {good}"
+    assert html_text.main_text(f"<html><head/><body><p>{good}</p></body></html>") == good
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 8)).astype(np.float32)
