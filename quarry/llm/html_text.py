@@ -43,14 +43,15 @@ INLINE = frozenset("""
 """.split())
 #: Elements whose ends are reliable enough to know what stands inside them.
 CONTAINERS = frozenset("article aside body dialog div fieldset figure footer form header main menu nav ol section table ul".split())
-NEVER_TEXT = frozenset("aside dialog fieldset footer form menu nav".split())
+NEVER_TEXT = frozenset("aside dialog fieldset footer menu nav".split())
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-#: Words in the class, id or role of elements that hold no article text.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[^a-z])(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?"
-    r"|disqus|footer|gdpr|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo|related|replies"
-    r"|respond|share|sharing|sidebar|signup|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:[^a-z]|$)"
-)
+#: Names in the class, id or role of elements that hold no article text, alone or along with words for a part of a page.
+ASIDE_NAMES = frozenset("""
+    ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies
+    disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies
+    respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets
+""".split())
+PARTS = frozenset("area bar block body box buttons container form items links list posts section site wrapper".split())
 LONG, SHORT = 200, 70  # characters
 MANY_STOPS, SOME_STOPS, LINKED = 0.32, 0.2, 0.33
 GOOD, BAD = 1, 0
@@ -68,10 +69,25 @@ class Block:
     listed: bool
 
 
+def names_aside(attributes: str) -> bool:
+    """Whether a whole name among an element's attributes says that it holds no article text: ``cookie-notice``, not ``has-sidebar``."""
+    for value in NAMES.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.split(r"[-_]+", name.strip("-_")))
+            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PARTS:
+                return True
+    return False
+
+
 def blocks_of(page: str) -> list[Block]:
-    """The non-empty blocks of a page, in order, with white space inside them turned into single spaces."""
+    """The non-empty blocks of a page, in order, with white space inside them turned into single spaces.
+
+    Names and forms put an element aside only if it holds neither an article nor most of the page's long text.
+    """
     out: list[Block] = []
-    stack: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]  # element, aside, article, list
+    stack: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]  # element, aside, article, list, named element
+    outer, keeps = [0], [True]  # of each named element: the one around it, and whether its text may be the page's
+    named_of: list[int] = []  # of each block
     parts: list[str] = []
     links = linked = areas = 0
     heading = False
@@ -80,8 +96,9 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            _, aside, area, listed = stack[-1]
+            _, aside, area, listed, named = stack[-1]
             out.append(Block(text, linked, aside, area, heading, listed))
+            named_of.append(named)
         parts.clear()
         linked = 0
 
@@ -111,15 +128,38 @@ def blocks_of(page: str) -> list[Block]:
             if depth:
                 del stack[depth:]
             continue
-        _, aside, area, listed = stack[-1]
-        named = name != "body" and any(ASIDE_NAMES.search(x.lower()) for x in NAMES.findall(tag[4] or tag[7] or ""))
-        aside = aside or name in NEVER_TEXT or named or (name == "header" and not area)
-        if name in ("article", "main") and not aside and not area:
-            areas += 1
-            area = areas
-        stack.append((name, aside, area, listed or name in ("ul", "ol")))
+        _, aside, area, listed, named = stack[-1]
+        aside = aside or name in NEVER_TEXT or (name == "header" and not area)
+        own = name == "form" or (name not in ("body", "main") and names_aside(tag[4] or tag[7] or ""))
+        if own and not aside:
+            outer.append(named)
+            keeps.append(False)
+            named = len(outer) - 1
+        if name in ("article", "main") and not aside:
+            if not own:
+                around = named
+                while not keeps[around]:
+                    keeps[around] = True
+                    around = outer[around]
+            if not area:
+                areas += 1
+                area = areas
+        stack.append((name, aside, area, listed or name in ("ul", "ol"), named))
     add(page[at:])
     close()
+
+    if len(outer) > 1:
+        long = [0] * len(outer)
+        for block, named in zip(out, named_of):
+            if not block.aside and len(block.text) >= LONG and block.linked <= LINKED * len(block.text):
+                long[named] += len(block.text)
+        for k in range(len(outer) - 1, 0, -1):  # elements come after those around them
+            long[outer[k]] += long[k]
+        drops = [False]
+        for k in range(1, len(outer)):
+            drops.append(drops[outer[k]] or not (keeps[k] or 2 * long[k] > long[0]))
+        for block, named in zip(out, named_of):
+            block.aside = block.aside or drops[named]
     return out
 
 

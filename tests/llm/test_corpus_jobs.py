@@ -255,6 +255,18 @@ def test_main_text_goes_on_after_custom_and_self_closed_elements():
     assert html_text.main_text(f"<html><head/><body><p>{good}</p></body></html>") == good
 
 
+def test_main_text_of_elements_named_after_what_stands_beside():
+    good = "It is the text of the page that we are after, and it has all of the words that a text has in it."
+    notice = "<div class='cookie-notice'><p>We use cookies so that this site is as good as it can be for you and all of us.</p></div>"
+    for start, end in (
+        ("<div class='content-sidebar-wrap'>", "</div>"), ("<div class='site has-sidebar'>", "</div>"), ("<article class='post no-comments'>", "</article>"),
+        ("<div class=sidebar><article>", "</article></div>"), ("<form id=page><main class=widget>", "</main></form>"),
+    ):
+        assert html_text.main_text(f"{start}<p>{good}</p>{notice}{end}") == good
+    long = " ".join([good] * 3)
+    assert html_text.main_text(f"<div class='layout sidebar'><p>{long}</p>{notice}<p>{long}</p></div><div class=comments><p>{good}</p></div>") == f"{long} {long}"
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 8)).astype(np.float32)
