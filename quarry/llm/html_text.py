@@ -163,36 +163,48 @@ def blocks_of(page: str) -> list[Block]:
     return out
 
 
-def first_pass(block: Block) -> int | None:
-    """Good, bad or undecided, from the block alone."""
+def first_pass(block: Block, usual: float = 1.0) -> int | None:
+    """Good, bad or undecided, from the block alone.
+
+    Inside an article the thresholds are lower: half the stop words will do, or half of what is ``usual`` there, as
+    not every language's are known. What falls short is left to its neighbours, but for lists of links.
+    """
     size = len(block.text)
-    link_share = block.linked / size
     if block.aside:
         return BAD
-    if block.area:  # marked as the article: only lists of links are out
-        if link_share > LINKED:
-            return BAD if block.listed else None
-        return GOOD if size >= SHORT else None
-    if link_share > LINKED:
-        return BAD
-    words = block.text.lower().split()
-    stops = sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+    if block.linked > LINKED * size:
+        return None if block.area and not block.listed else BAD
+    if block.area:
+        return GOOD if size >= SHORT and stop_share(block.text) >= min(SOME_STOPS, usual) / 2 else None
     if size < SHORT or block.heading:
         return BAD if block.linked else None
+    stops = stop_share(block.text)
     if stops >= MANY_STOPS or (stops >= SOME_STOPS and size >= LONG):
         return GOOD
     return None if stops >= SOME_STOPS else BAD
 
 
+def stop_share(text: str) -> float:
+    """Share of stop words among the words of a text."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?()\"'") in STOP_WORDS for w in words) / len(words)
+
+
 def main_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks of the main text: those decided as good and what goes along with them.
 
     An undecided block looks for the nearest decided ones before and after it within the
     same article. It is in if both are good, or if the nearer one is; a heading goes
-    by what follows. Without decided neighbours, text marked as an article is in.
+    by what follows. Without decided neighbours, text marked as an article is in, but
+    links only if the page has no good block.
     """
-    marked = any(b.area and not b.aside for b in blocks)
-    decided = [BAD if marked and not b.area else first_pass(b) for b in blocks]
+    articles: dict[int, list[str]] = {}
+    for b in blocks:
+        if b.area and not b.aside and len(b.text) >= SHORT and b.linked <= LINKED * len(b.text):
+            articles.setdefault(b.area, []).append(b.text)
+    usual = {area: stop_share(" ".join(texts)) for area, texts in articles.items()}
+    decided = [first_pass(b, usual.get(b.area, 1.0)) for b in blocks]
+    found = GOOD in decided
     before: list[int | None] = []
     after: list[int | None] = []
     for out, order in ((before, range(len(blocks))), (after, reversed(range(len(blocks))))):
@@ -208,7 +220,7 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
             return decided[k] == GOOD
         near = [n for n in (before[k], after[k]) if n is not None]
         if not near:
-            return bool(blocks[k].area)
+            return bool(blocks[k].area) and not (found and blocks[k].linked > LINKED * len(blocks[k].text))
         if blocks[k].area or blocks[k].heading and after[k] is not None:
             return any(decided[n] == GOOD for n in (near if blocks[k].area else near[-1:]))
         return decided[min(near, key=lambda n: abs(n - k))] == GOOD

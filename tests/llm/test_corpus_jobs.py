@@ -267,6 +267,17 @@ def test_main_text_of_elements_named_after_what_stands_beside():
     assert html_text.main_text(f"<div class='layout sidebar'><p>{long}</p>{notice}<p>{long}</p></div><div class=comments><p>{good}</p></div>") == f"{long} {long}"
 
 
+def test_main_text_outside_of_articles_and_by_stop_words_inside():
+    good = "It is the text of the page that we are after, and it has all of the words that a text has in it."
+    teasers = "<article><a href=x>The other page of it</a></article><article><a href=y>One more page of it</a></article>"
+    assert html_text.main_text(f"<div><p>{good}</p><p>So it is.</p><p>{good}</p></div>{teasers}") == f"{good} So it is. {good}"
+    links = "<ul><li><a href=x>The other page of it</a><li><a href=y>One more page of it</a></ul>"
+    tags = "laptop camera printer keyboard monitor speaker charger adapter headset microphone"
+    assert html_text.main_text(f"<article><p>{good}</p>{links}<p>{tags}</p>{links}</article>") == good
+    unknown = "Olen lukenut monta kirjaa talvella, mutta kesällä kävelen mieluummin metsässä ystävieni kanssa."
+    assert html_text.main_text(f"<article>{links}<p>{unknown}</p>{links}</article>") == unknown
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(6)
     x = rng.normal(size=(600, 8)).astype(np.float32)
