@@ -102,12 +102,13 @@ def fingerprint_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, radius: int = RADIUS, words: int = SHINGLE_WORDS) -> DataFrame:
-    """Rows ``doc_id, text_hash, fingerprint, component_id`` for each row of ``docs``.
+    """Rows ``doc_id, text_hash, fingerprint, component_id, root`` for each row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that links reach, over fingerprints that
     differ in at most ``radius`` bits. Texts without words (NULL, empty) have
     fingerprint 0 and are linked like any other. A component whose ids are all NULL has
-    a NULL id. Other columns are ignored; an empty table gives an empty one.
+    a NULL id, and repeated ids may name several components; ``root``, one of its
+    fingerprints, tells each from all others. Other columns are ignored; an empty table gives an empty one.
     """
     ship_package(docs.sparkSession)
     prints = stored(
@@ -121,18 +122,19 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS, words: int = SHINGLE_
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    named = rooted.join(smallest, "root").select("fingerprint", "component_id", "root")
+    return prints.join(named, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id", "root")
 
 
 def without_near_duplicates(docs: DataFrame, radius: int = RADIUS, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates: the one of the smallest ``doc_id``."""
-    found = near_duplicates(docs, radius, words)
-    stay = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id").agg(
-        F.min("text_hash").alias("_hash")
+    """``docs`` with one row of each group of near duplicates: the one of the smallest ``doc_id``, NULL last."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    stay = near_duplicates(docs, radius, words).groupBy("root").agg(first.alias("_first")).select(
+        F.col("_first.doc_id").alias("_doc"), F.col("_first.text_hash").alias("_hash")
     )
-    same = docs["doc_id"].eqNullSafe(stay["component_id"]) & (F.xxhash64(docs["text"]) == stay["_hash"])
-    return docs.join(stay, same, "left_semi").dropDuplicates(["doc_id"])
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    same = rows["doc_id"].eqNullSafe(stay["_doc"]) & (rows["_text"] == stay["_hash"])
+    return rows.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,6 +131,14 @@ def test_near_duplicates_match_all_pairs(docs, texts, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_of_missing_and_repeated_ids(spark):
+    rng = random.Random(12)
+    a, b, c, d, e = (" ".join(rng.choices(WORDS, k=60)) + f" {k}" * 9 for k in range(5))
+    rows = [(None, a), (None, b), (None, b), (None, c), (7, c), (8, d), (8, e), (8, e), (9, d)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, a), (None, b), (7, c), (8, d), (8, e)]))
+
+
 def test_large_groups_keep_all_links(spark):
     base, rng = 0x0123456789ABCDEF, random.Random(2)
     values = {base}
