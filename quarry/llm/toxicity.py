@@ -114,7 +114,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms
         F.sum("label").cast("double").alias("a"), F.count("*").cast("double").alias("n")
     )
     g = "2 * (a * ln(a / (n * {p})) + IF(n > a, (n - a) * ln((n - a) / (n * (1 - {p}))), 0))".format(p=max(share, 1e-9))
-    linked = counts.where(F.col("a") > F.col("n") * max(2 * share, 0.5)).withColumn("g", F.expr(g)).where(F.col("g") > ASSOCIATION)
+    least = max(2 * share / (1 + share), 0.5)  # twice the odds of the labels, so below 1 for any share
+    linked = counts.where(F.col("a") > F.col("n") * least).withColumn("g", F.expr(g)).where(F.col("g") > ASSOCIATION)
     names = [r["term"] for r in linked.orderBy(F.desc("g"), "term").limit(terms).collect()] if 0 < toxic < all_ else []
     if not names:
         return SentenceModel({}, 0.0, share)

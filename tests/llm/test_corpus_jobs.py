@@ -332,6 +332,16 @@ def test_toxic_sentences_are_located(spark, docs, no_docs):
     assert none.score("any text") == 0
 
 
+@pytest.mark.parametrize("toxic", [5, 9])
+def test_toxicity_of_balanced_and_mostly_toxic_labels(spark, toxic):
+    rng = random.Random(9)
+    rows = [(k, ". ".join(" ".join(rng.choices(WORDS, k=8)) + (" grumblefrog" if k % 10 < toxic and s == 2 else "") for s in range(5))) for k in range(400)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit_toxicity(texts, texts.select("doc_id", (F.col("doc_id") % 10 < toxic).cast("int").alias("label")))
+    found = texts.select("doc_id", toxicity.toxicity_score(model).alias("p")).collect()
+    assert all((r["p"] >= toxicity.THRESHOLD) == (r["doc_id"] % 10 < toxic) for r in found)
+
+
 def test_quality_without_labels_or_rows(docs, no_docs):
     measured = quality.statistics_table(docs)
     model = quality.fit_quality(measured, docs.selectExpr("doc_id", "cast(null as int) as label"))
