@@ -21,7 +21,6 @@ WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 REPEATS = 2
 SEED = 17
-CORRECTIONS = 3
 #: Sets of sources up to which tables with one row each are sent to all tasks.
 FEW_SETS = 10_000
 
@@ -110,7 +109,7 @@ def mix(rows: DataFrame, share: float = SHARE, repeats: int = REPEATS, seed: int
 
     ``sources`` is the array of a document's sources. ``source_size`` and ``target`` are
     those of its first source. ``copies``, from 0 to ``repeats``, is how often the mix takes the document. Each set
-    of sources misses its planned words by less than a document. A rerun takes the same documents.
+    of sources misses its planned words by less than any document that is left out. A rerun takes the same documents.
     """
     spark = rows.sparkSession
     rows = stored(rows.withColumn("sources", F.sort_array(F.array_distinct("sources"), asc=False)), "sizes")
@@ -129,16 +128,28 @@ def mix(rows: DataFrame, share: float = SHARE, repeats: int = REPEATS, seed: int
     placed = running_totals(rows.withColumn("_order", order), "sources", ["_order", "doc_id", "text_hash"], "size", "_before")
     small = F.broadcast if len(totals) <= FEW_SETS else (lambda df: df)  # tables with a row per set
     placed = placed.join(small(plan), "sources").withColumn("_in", F.col("_before") + F.col("size") <= F.col("rest"))
-    # Whole documents miss the plan by a little: let the one that fits the gap best in or out, a few times.
-    for _ in range(CORRECTIONS):
+    gap = F.first("rest") - F.sum(F.when(F.col("_in"), F.col("size")).otherwise(0))
+    # A document that is too long ends the running total: go on with those that fit what it leaves open, until none does.
+    while True:
         placed = stored(placed, "placed")
-        gap = F.first("rest") - F.sum(F.when(F.col("_in"), F.col("size")).otherwise(0))
-        gaps = placed.groupBy("sources").agg(gap.alias("_gap"))
+        gaps = stored(placed.groupBy("sources").agg(gap.alias("_gap")), "gaps")
+        fitting = placed.where("not _in and size > 0").join(small(gaps), "sources").where("size <= _gap").select("sources", "_before", "size", "_gap")
+        if fitting.isEmpty():
+            break
+        filled = running_totals(fitting, "sources", ["_before"], "size", "_filled").where("_filled + size <= _gap")
+        ends = filled.groupBy("sources").agg(F.max("_before").alias("_end"), F.first("_gap").alias("_gap"))
+        fits = F.coalesce((F.col("size") > 0) & (F.col("size") <= F.col("_gap")) & (F.col("_before") <= F.col("_end")), F.lit(False))
+        placed = placed.join(small(ends), "sources", "left").withColumn("_in", F.col("_in") | fits).drop("_end", "_gap")
+    # The rest is less than a document: let the one that comes nearest to it in or out, while that brings the mix closer.
+    while True:
         left = F.abs(F.abs("_gap") - F.col("size"))
         moved = placed.where("size > 0").join(small(gaps), "sources").where((left < F.abs("_gap")) & (F.col("_in") == (F.col("_gap") < 0)))
-        moved = moved.groupBy("sources").agg(F.min(F.struct(left, "_order", "_before"))["_before"].alias("_moved"))
+        moved = stored(moved.groupBy("sources").agg(F.min(F.struct(left, "_order", "_before"))["_before"].alias("_moved")), "moved")
+        if moved.isEmpty():
+            break
         moves = F.coalesce((F.col("_before") == F.col("_moved")) & (F.col("size") > 0), F.lit(False))
-        placed = placed.join(small(moved), "sources", "left").withColumn("_in", F.col("_in") != moves).drop("_moved")
+        placed = stored(placed.join(small(moved), "sources", "left").withColumn("_in", F.col("_in") != moves).drop("_moved"), "placed")
+        gaps = stored(placed.groupBy("sources").agg(gap.alias("_gap")), "gaps")
     return placed.select(*rows.columns, "source_size", "target", (F.col("rounds") + F.col("_in").cast("int")).alias("copies"))
 
 

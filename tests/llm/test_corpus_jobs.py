@@ -227,6 +227,13 @@ def test_mix_meets_its_targets(docs, no_docs):
     assert mixing.mixed_documents(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_mix_goes_on_after_a_document_that_is_too_long(spark, seed):
+    rows = [(k, k, ["a"], 100) for k in range(1000)] + [(1000, 1000, ["a"], 100_000)]
+    sizes = spark.createDataFrame(rows, "doc_id long, text_hash long, sources array<string>, size long")
+    assert mixing.mix(sizes, share=0.5, seed=seed).agg(F.sum(F.col("copies") * F.col("size"))).first()[0] == 100_000
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(4)
     text = " ".join(rng.choices(WORDS, k=400)) + "".join(chr(rng.randrange(97, 123)) for _ in range(2000))
