@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -28,22 +29,23 @@ STOP_WORDS = frozenset("""
 """.split())
 
 #: A comment, a self-closed drawing or formula, an element whose content is no text, a tag, a tag with a broken quote, or a declaration.
+#: A tag ends before the next "<" outside quotes, so no part of a page is read again and again.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?:svg|math)(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|title)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
-    r"|<(/?)([a-z][^\s/>]*)([^>]*)>"
-    r"|<[!?][^>]*>",
+    r"|<(?:svg|math)(?=[\s/])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|noscript|template|svg|math|iframe|object|select|textarea|title)(?=[\s/>])[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-z][^\s/<>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(/?)([a-z][^\s/<>]*)([^<>]*)>"
+    r"|<[!?][^<>]*>",
     re.S | re.I,
 )
 INLINE = frozenset("""
-    a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span
+    a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span
     strike strong sub sup time tt u var wbr
 """.split())
 #: Elements whose ends are reliable enough to know what stands inside them.
-CONTAINERS = frozenset("article aside body dialog div fieldset figure footer form header main menu nav ol section table ul".split())
-NEVER_TEXT = frozenset("aside dialog fieldset footer menu nav".split())
+CONTAINERS = frozenset("article aside body button dialog div fieldset figure footer form header label main menu nav ol section table ul".split())
+NEVER_TEXT = frozenset("aside button dialog fieldset footer label menu nav".split())
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Names in the class, id or role of elements that hold no article text, alone or along with words for a part of a page.
 ASIDE_NAMES = frozenset("""
@@ -51,7 +53,9 @@ ASIDE_NAMES = frozenset("""
     disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies
     respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets
 """.split())
-PARTS = frozenset("area bar block body box buttons container form items links list posts section site wrapper".split())
+PARTS = frozenset("area bar block body box buttons container form inner items links list outer posts section site slot unit wrap wrapper".split())
+#: First words of names that tell what else the page or its text has: ``has-sidebar``, ``content-sidebar-wrap``.
+TELLING = frozenset("content has is main no page with without".split())
 LONG, SHORT = 200, 70  # characters
 MANY_STOPS, SOME_STOPS, LINKED = 0.32, 0.2, 0.33
 GOOD, BAD = 1, 0
@@ -70,11 +74,16 @@ class Block:
 
 
 def names_aside(attributes: str) -> bool:
-    """Whether a whole name among an element's attributes says that it holds no article text: ``cookie-notice``, not ``has-sidebar``."""
+    """Whether a whole name among an element's attributes says that it holds no article text.
+
+    The last word that isn't just a part of a page decides: ``reader-comments``, ``cookie-banner-inner``, not ``has-sidebar``.
+    """
     for value in NAMES.findall(attributes):
         for name in value.strip("\"'").lower().split():
-            words = set(re.split(r"[-_]+", name.strip("-_")))
-            if words & ASIDE_NAMES and words <= ASIDE_NAMES | PARTS:
+            words = [w for w in re.split(r"[-_]+", name) if w]
+            while len(words) > 1 and words[-1] in PARTS:
+                words.pop()
+            if words and words[-1] in ASIDE_NAMES and words[0] not in TELLING:
                 return True
     return False
 
@@ -86,6 +95,7 @@ def blocks_of(page: str) -> list[Block]:
     """
     out: list[Block] = []
     stack: list[tuple[str, bool, int, bool, int]] = [("", False, 0, False, 0)]  # element, aside, article, list, named element
+    inside: Counter[str] = Counter()  # open elements by name
     outer, keeps = [0], [True]  # of each named element: the one around it, and whether its text may be the page's
     named_of: list[int] = []  # of each block
     parts: list[str] = []
@@ -124,9 +134,11 @@ def blocks_of(page: str) -> list[Block]:
         if name not in CONTAINERS:
             continue
         if ends:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == name), None)
-            if depth:
-                del stack[depth:]
+            while inside[name]:  # ends all that stands in the element, too
+                closed = stack.pop()[0]
+                inside[closed] -= 1
+                if closed == name:
+                    break
             continue
         _, aside, area, listed, named = stack[-1]
         aside = aside or name in NEVER_TEXT or (name == "header" and not area)
@@ -144,6 +156,7 @@ def blocks_of(page: str) -> list[Block]:
             if not area:
                 areas += 1
                 area = areas
+        inside[name] += 1
         stack.append((name, aside, area, listed or name in ("ul", "ol"), named))
     add(page[at:])
     close()

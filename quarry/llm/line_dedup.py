@@ -11,9 +11,11 @@ lines are in none, and only the rest are looked up in the exact table.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ MIN_DOCS = 10
 WHITE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 KEY = ["k1", "k2"]
-#: Keys per shard that a filter is made for, and bytes of filters that tasks may hold.
+#: Keys per shard that a filter is made for, bytes of filters that every task may hold, and copies of each filter beyond that.
 SHARD_KEYS = 50_000
 FILTER_BYTES = 64 << 20
+COPIES = 16
 
 
 class CuckooFilter:
@@ -146,20 +149,16 @@ def update_filters(filters: DataFrame | None, counts: DataFrame, before: DataFra
     return filters.groupBy("shard").cogroup(grouped).applyInPandas(update, "shard int, slots binary")
 
 
-def repeated_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
-    """Rows ``doc_id, text_hash, lines``: which lines (from 0) of a document at least ``min_docs`` documents hold.
+def passed_filters(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """The ``lines`` (with ``k1, k2``) that pass their shard's filter.
 
-    Documents without such lines are missing. If the filters are larger than
-    ``FILTER_BYTES``, tasks don't hold them, and every line is looked up in the exact table.
+    Tasks hold all filters up to ``FILTER_BYTES``. Larger sets stay spread out: each line
+    is sent to one of its filter's copies, so that a very common line is asked in several tasks.
     """
-    ship_package(docs.sparkSession)
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), line_keys(F.col("text")).alias("keys"))
-    lines = lines.select("doc_id", "text_hash", F.posexplode("keys").alias("line", "key")).select(
-        "doc_id", "text_hash", "line", *hashed(F.col("key"))
-    )
+    spark = lines.sparkSession
     shards, size = filters.agg(F.count("*"), F.sum(F.length("slots"))).first()
     if size <= FILTER_BYTES:
-        held = docs.sparkSession.sparkContext.broadcast({r["shard"]: bytes(r["slots"]) for r in filters.collect()})
+        held = spark.sparkContext.broadcast({r["shard"]: bytes(r["slots"]) for r in filters.collect()})
 
         @F.pandas_udf("boolean")
         def may_repeat(k1: pd.Series, shard: pd.Series) -> pd.Series:
@@ -169,9 +168,54 @@ def repeated_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame, min_d
                 found[rows] = CuckooFilter(slots=slots).contains(k1.to_numpy()[rows])
             return pd.Series(found)
 
-        lines = lines.where(may_repeat("k1", in_shard(shards)))
+        return lines.where(may_repeat("k1", in_shard(shards)))
+
+    columns = lines.columns
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            keys, found = batch["k1"].fill_null(0).to_numpy(), np.zeros(len(batch), dtype=bool)
+            starts = np.flatnonzero(batch["slots"].is_valid().to_numpy(zero_copy_only=False)).tolist()
+            for first, end in pairwise([-1, *starts, len(batch)]):
+                if first >= 0:
+                    held = CuckooFilter(slots=np.frombuffer(batch["slots"][first].as_py(), dtype=np.uint16).reshape(-1, 4))
+                if end > first + 1:
+                    found[first + 1 : end] = held.contains(keys[first + 1 : end])
+            yield batch.filter(pa.array(found)).select(columns)
+
+    asked = lines.withColumn("shard", in_shard(shards)).withColumn("copy", F.pmod(F.xxhash64(*columns), F.lit(COPIES)).cast("int"))
+    copies = filters.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(COPIES - 1))))
+    both = asked.unionByName(copies, allowMissingColumns=True).repartition("shard", "copy")
+    return both.sortWithinPartitions("shard", "copy", F.col("slots").isNull()).mapInArrow(ask, lines.schema)
+
+
+def repeated_lines(docs: DataFrame, counts: DataFrame, filters: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
+    """Rows ``doc_id, text_hash, lines``: which lines (from 0) of a document at least ``min_docs`` documents hold.
+
+    Documents without such lines are missing.
+    """
+    ship_package(docs.sparkSession)
+    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), line_keys(F.col("text")).alias("keys"))
+    lines = lines.select("doc_id", "text_hash", F.posexplode("keys").alias("line", "key")).select(
+        "doc_id", "text_hash", "line", *hashed(F.col("key"))
+    )
     frequent = counts.where(F.col("docs") >= min_docs).select(*KEY)
-    return lines.join(frequent, KEY).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
+    return passed_filters(lines, filters).join(frequent, KEY).groupBy("doc_id", "text_hash").agg(F.collect_set("line").alias("lines"))
+
+
+def without_lines(text: Column, lines: Column) -> Column:
+    """Texts without the lines of the given numbers; NULL stays NULL."""
+
+    @F.pandas_udf("string")
+    def free(texts: pd.Series, lines: pd.Series) -> pd.Series:
+        out = []
+        for text, gone in zip(texts, lines):
+            drop = set() if text is None else set(gone.tolist())
+            out.append(text and "\n".join(line for k, line in enumerate(text.split("\n")) if k not in drop))
+        return pd.Series(out, dtype=object)
+
+    return free(text, lines)
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: int = 1) -> DataFrame:
@@ -183,20 +227,14 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS, min_chars: in
     """
     counts = stored(line_counts(docs, min_chars), "line_counts")
     filters = stored(update_filters(None, counts, min_docs=min_docs), "line_filters")
-    found = repeated_lines(docs, counts, filters, min_docs).select(
-        F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash"), F.col("lines").alias("_lines")
-    )
-    same = docs["doc_id"].eqNullSafe(found["_doc"]) & (F.xxhash64(docs["text"]) == found["_hash"])
-    lines = F.split(F.coalesce("text", F.lit("")), "\n", -1)
-    gone = F.coalesce("_lines", F.array().cast("array<int>"))
-    return (
-        docs.join(found, same, "left")
-        .withColumn("n_lines", F.size(lines).cast("long"))
-        .withColumn("n_dropped", F.size(gone).cast("long"))
-        .withColumn("text", F.when(F.size(gone) == 0, F.coalesce("text", F.lit(""))).otherwise(
-            F.array_join(F.filter(lines, lambda x, i: ~F.array_contains(gone, i)), "\n")))
-        .drop("_doc", "_hash", "_lines")
-    )
+    found = repeated_lines(docs, counts, filters, min_docs)
+    rows, text = docs.select(F.struct("*").alias("row")), F.coalesce("row.text", F.lit(""))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_hash"))
+    some = F.size(F.coalesce("lines", F.array().cast("array<int>"))) > 0
+    freed = F.when(some, without_lines(F.when(some, text), F.col("lines"))).otherwise(text)
+    changed = F.col("row").withField("text", freed).withField("n_lines", F.size(F.split(text, "\n", -1)).cast("long")).withField(
+        "n_dropped", F.when(some, F.size("lines")).otherwise(0).cast("long"))
+    return rows.join(found, same, "left").select(changed.alias("row")).select("row.*")
 
 
 def line_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:

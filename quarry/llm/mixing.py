@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,9 +65,9 @@ def route(capacity: dict[Members, int], targets: dict[str | None, float], repeat
         need = round(targets[source])
         while need > 0:
             # Dijkstra from the source over sets; a full set may free words by moving another source's flow on.
-            best, back, heap, reached = {}, {}, [], None
-            for k, m in enumerate(sets_of[source]):
-                heapq.heappush(heap, (0, k, m, source, None))
+            best, back, heap, reached, turn = {}, {}, [], None, count()  # equal costs go in turn
+            for m in sets_of[source]:
+                heapq.heappush(heap, (0, next(turn), m, source, None))
             while heap:
                 cost, _, m, s, via = heapq.heappop(heap)
                 if m in best:
@@ -77,9 +78,9 @@ def route(capacity: dict[Members, int], targets: dict[str | None, float], repeat
                     reached = (cost + price, m)
                 for other in m:
                     if flow[other, m] and other != s:
-                        for k, n in enumerate(sets_of[other]):
+                        for n in sets_of[other]:
                             if n not in best:
-                                heapq.heappush(heap, (cost, k, n, other, m))
+                                heapq.heappush(heap, (cost, next(turn), n, other, m))
             if reached is None:
                 break  # the sets that the source reaches are used up
             end = reached[1]
@@ -150,7 +151,8 @@ def mix(rows: DataFrame, share: float = SHARE, repeats: int = REPEATS, seed: int
         moves = F.coalesce((F.col("_before") == F.col("_moved")) & (F.col("size") > 0), F.lit(False))
         placed = stored(placed.join(small(moved), "sources", "left").withColumn("_in", F.col("_in") != moves).drop("_moved"), "placed")
         gaps = stored(placed.groupBy("sources").agg(gap.alias("_gap")), "gaps")
-    return placed.select(*rows.columns, "source_size", "target", (F.col("rounds") + F.col("_in").cast("int")).alias("copies"))
+    copies = F.least(F.col("rounds") + F.col("_in").cast("int"), F.lit(repeats))  # documents without words are always in
+    return placed.select(*rows.columns, "source_size", "target", copies.alias("copies"))
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
@@ -163,9 +165,9 @@ def mixed_documents(docs: DataFrame, share: float = SHARE, repeats: int = REPEAT
     chosen = mix(document_sizes(docs), share, repeats).where("copies > 0").groupBy(
         F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")
     ).agg(F.sum("copies").alias("_copies"))
-    rows = docs.withColumn("_text", F.xxhash64("text")).dropDuplicates(["doc_id", "_text"])
-    same = rows["doc_id"].eqNullSafe(chosen["_doc"]) & (rows["_text"] == chosen["_hash"])
-    return rows.join(chosen, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("hash")).dropDuplicates(["doc_id", "hash"])
+    same = rows["doc_id"].eqNullSafe(chosen["_doc"]) & (rows["hash"] == chosen["_hash"])
+    return rows.join(chosen, same).withColumn("copy", F.explode(F.sequence(F.lit(1), "_copies"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,9 +132,9 @@ def without_near_duplicates(docs: DataFrame, radius: int = RADIUS, words: int =
     stay = near_duplicates(docs, radius, words).groupBy("root").agg(first.alias("_first")).select(
         F.col("_first.doc_id").alias("_doc"), F.col("_first.text_hash").alias("_hash")
     )
-    rows = docs.withColumn("_text", F.xxhash64("text"))
-    same = rows["doc_id"].eqNullSafe(stay["_doc"]) & (rows["_text"] == stay["_hash"])
-    return rows.join(stay, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("hash"))
+    same = rows["doc_id"].eqNullSafe(stay["_doc"]) & (rows["hash"] == stay["_hash"])
+    return rows.join(stay, same, "left_semi").dropDuplicates(["doc_id", "hash"]).select("row.*")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,8 @@ from quarry.llm.quality import held_out
 from quarry.session import ship_package
 
 THRESHOLD = 0.7
-#: Labelled documents that a model learns from at most, and terms that it knows at most.
+#: Labelled documents that a model learns from at most.
 SAMPLE = 20_000
-TERMS = 5_000
 #: Least association of a term with toxic documents: G-squared, about one chance in a million.
 ASSOCIATION = 24.0
 SENTENCE = re.compile(r"[.!?\n]+")
@@ -93,10 +92,10 @@ def fit_sentences(bags: list[list[list[int]]], labels: np.ndarray, size: int, st
     return theta[:size], float(theta[-2]), float(1 / (1 + np.exp(-theta[-1])))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int = TERMS) -> SentenceModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SentenceModel:
     """Learn from the documents that ``labels`` (``doc_id, label`` 0 or 1) marks, at most ``sample`` of them.
 
-    The sample is those of the smallest id hash. Terms are chosen by their association with toxic documents. Without
+    The sample is those of the smallest id hash. All terms that are associated with toxic documents are learned. Without
     a toxic label, or without such terms, the model gives every text the share of toxic labels.
     """
     ship_package(docs.sparkSession)
@@ -116,7 +115,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms
     g = "2 * (a * ln(a / (n * {p})) + IF(n > a, (n - a) * ln((n - a) / (n * (1 - {p}))), 0))".format(p=max(share, 1e-9))
     least = max(2 * share / (1 + share), 0.5)  # twice the odds of the labels, so below 1 for any share
     linked = counts.where(F.col("a") > F.col("n") * least).withColumn("g", F.expr(g)).where(F.col("g") > ASSOCIATION)
-    names = [r["term"] for r in linked.orderBy(F.desc("g"), "term").limit(terms).collect()] if 0 < toxic < all_ else []
+    names = [r["term"] for r in linked.orderBy(F.desc("g"), "term").collect()] if 0 < toxic < all_ else []
     if not names:
         return SentenceModel({}, 0.0, share)
     number = {t: k for k, t in enumerate(names)}
