@@ -9,6 +9,7 @@ is learned on the sample, so that hard data leads to longer searches, not to mis
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,13 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored, table
+from quarry.llm.common import shuffle_partitions, stored, table
 from quarry.session import ship_package
 
 NEAREST = 5
-#: Vectors that the lists are laid out from at most, and about how many of these make up a list.
+#: Vectors that the lists are laid out from at most, and the least number of these that make up a list.
 SAMPLE = 10_000
-LIST_SIZE = 64
+LIST_SIZE = 8
 #: Lists that a boundary vector is kept in at most, and how much farther their centres may be.
 COPIES = 4
 BOUNDARY = 1.08
@@ -66,12 +67,13 @@ class CentreGraph:
     def search(self, x: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows of ``x``, centres and distances, for every centre found within ``ratio`` times the least distance.
 
-        All rows walk at once. From the centres reached last, those that are near enough
-        so far lead on to their neighbours.
+        All rows walk at once, from the nearest of some centres that are spread evenly. From the
+        centres reached last, those that are near enough so far lead on to their neighbours.
         """
         distance = np.full((len(x), len(self.centres)), np.inf)
-        row = np.repeat(np.arange(len(x)), min(8, len(self.centres)))
-        at = np.tile(np.linspace(0, len(self.centres) - 1, min(8, len(self.centres))).astype(np.int64), len(x))
+        doors = np.unique(np.linspace(0, len(self.centres) - 1, 4 * math.isqrt(len(self.centres)) + 8).astype(np.int64))
+        near = np.argsort(_gaps(x, self.centres[doors]), axis=1, kind="stable")[:, :8]
+        row, at = np.repeat(np.arange(len(x)), near.shape[1]), doors[near].ravel()
         while len(row):
             gap = np.sqrt(np.maximum(((x[row] - self.centres[at]) ** 2).sum(axis=1), 0))
             distance[row, at] = gap
@@ -122,6 +124,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST)
     go to the smaller id. NULL, empty, zero and non-finite vectors, those without an
     id, and those of another size than most take no part. Equal vectors are
     searched once, and only the smallest ``k + 1`` ids of each can be among the nearest.
+    A query whose lists hold fewer than ``k`` others is compared with all vectors instead.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -139,7 +142,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST)
 
     sample = distinct.orderBy(F.xxhash64("hash")).limit(SAMPLE).toPandas()
     x = units(sample["embedding"])
-    centres = np.stack([x[rows].mean(axis=0) for rows in balanced_leaves(x, LIST_SIZE)])
+    lists_wanted = math.isqrt(distinct.count()) + 1  # so that their number and their length grow alike
+    centres = np.stack([x[rows].mean(axis=0) for rows in balanced_leaves(x, max(LIST_SIZE, len(x) // lists_wanted))])
     graph = CentreGraph(centres)
     held = spark.sparkContext.broadcast((graph, learned_ratio(x, graph, k)))
 
@@ -173,9 +177,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST)
         )
         return packed.drop("part")
 
-    postings = blocks(rows.mapInPandas(lambda b: lists(b, False), schema), "postings")
-    reads = blocks(sought.mapInPandas(lambda b: lists(b, True), schema), "reads")
-
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for reps, vectors, asking, asked_vectors in zip(batch["postings_reps"], batch["postings"], batch["reads_reps"], batch["reads"]):
@@ -186,20 +187,33 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST)
                     "asking": np.repeat(asking, keep), "rep": reps[order].ravel(), "score": np.take_along_axis(score, order, 1).ravel(),
                 })
 
-    met = reads.join(postings, "list").select("postings_reps", "postings", "reads_reps", "reads")
-    found = met.mapInPandas(compare, "asking long, rep long, score double").groupBy("asking", "rep").agg(F.max("score").alias("score"))
-    best = Window.partitionBy("asking").orderBy(F.desc(F.round("score", 12)), "rep")
-    found = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
     ids = distinct.select(F.col("ids")[0].alias("rep"), "ids")
-    near = found.join(ids, "rep").groupBy("asking").agg(
-        F.sort_array(F.flatten(F.collect_list(F.transform("ids", lambda i: F.struct((-F.round("score", 12)).alias("far"), i.alias("vec_id"), F.col("score").alias("score")))))).alias("near")
-    )
-    others = F.slice(F.filter("near", lambda c: c["vec_id"] != F.col("query_id")), 1, k)
-    return (
-        asked.withColumnRenamed("vec_id", "query_id").join(near.withColumnRenamed("asking", "rep"), "rep")
-        .select("query_id", F.posexplode(others).alias("rank", "c"))
-        .select("query_id", (F.col("rank") + 1).cast("int").alias("rank"), "c.vec_id", F.least(F.greatest("c.score", F.lit(-1.0)), F.lit(1.0)).alias("score"))
-    )
+    ranked_from = F.transform("ids", lambda i: F.struct((-F.round("score", 12)).alias("far"), i.alias("vec_id"), F.col("score").alias("score")))
+
+    def nearest(asked: DataFrame, read: DataFrame, posted: DataFrame) -> DataFrame:
+        """The result for ``asked``, from the lists that their vectors read."""
+        met = blocks(read, "reads").join(blocks(posted, "postings"), "list").select("postings_reps", "postings", "reads_reps", "reads")
+        found = met.mapInPandas(compare, "asking long, rep long, score double").groupBy("asking", "rep").agg(F.max("score").alias("score"))
+        best = Window.partitionBy("asking").orderBy(F.desc(F.round("score", 12)), "rep")
+        found = found.withColumn("n", F.row_number().over(best)).where(F.col("n") <= k + 1)
+        near = found.join(ids, "rep").groupBy("asking").agg(F.sort_array(F.flatten(F.collect_list(ranked_from))).alias("near"))
+        others = F.slice(F.filter("near", lambda c: c["vec_id"] != F.col("query_id")), 1, k)
+        return (
+            asked.withColumnRenamed("vec_id", "query_id").join(near.withColumnRenamed("asking", "rep"), "rep")
+            .select("query_id", F.posexplode(others).alias("rank", "c"))
+            .select("query_id", (F.col("rank") + 1).cast("int").alias("rank"), "c.vec_id", F.least(F.greatest("c.score", F.lit(-1.0)), F.lit(1.0)).alias("score"))
+        )
+
+    result = stored(nearest(asked, sought.mapInPandas(lambda b: lists(b, True), schema), rows.mapInPandas(lambda b: lists(b, False), schema)), "nearest")
+    enough = min(k, valid.select("vec_id").limit(k + 1).count() - 1)
+    full = result.groupBy("query_id").count().where(F.col("count") >= enough).select(F.col("query_id").alias("vec_id"))
+    short = stored(asked.join(full, "vec_id", "left_anti"), "short_queries")
+    if enough < 1 or short.isEmpty():
+        return result
+    parts = shuffle_partitions(spark)
+    posted = rows.withColumn("list", F.pmod(F.xxhash64("rep"), F.lit(parts)).cast("int"))
+    read = rows.join(short.select("rep").distinct(), "rep").withColumn("list", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return result.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionByName(nearest(short, read, posted))
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
