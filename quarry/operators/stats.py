@@ -13,13 +13,12 @@ import math
 import numpy as np
 import pandas as pd
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import ship_package
+from quarry.operators.evaluation import prefix_sums
+from quarry.session import cut_lineage, ship_package
 
 MATRIX_SCHEMA = T.StructType([
     T.StructField("col_a", T.StringType()),
@@ -27,6 +26,9 @@ MATRIX_SCHEMA = T.StructType([
     T.StructField("value", T.DoubleType()),
 ])
 
+#: Distinct values, over all columns, whose ranks every task may hold (16 bytes each).
+RANKS_HELD = 1_000_000
+
 
 def _stat_cols(c: str) -> list[Column]:
     x = F.col(c).cast("double")
@@ -76,7 +78,6 @@ def centred_gram(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray, np.nd
     partials cell by cell. Centring by the global mean keeps the sums free of
     the cancellation that raw moments suffer on large values.
     """
-    ship_package(df.sparkSession)
     k = len(cols)
     x = df.select(*cols).na.drop()
     head = x.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]).first()
@@ -84,6 +85,13 @@ def centred_gram(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray, np.nd
     if n == 0:
         return 0, np.full(k, np.nan), np.zeros((k, k))
     means = np.array([head[f"m{i}"] for i in range(k)], dtype=float)
+    return n, means, gram_around(x, means)
+
+
+def gram_around(x: DataFrame, means: np.ndarray) -> np.ndarray:
+    """``sum (x - means)(x - means)^T`` over the rows of ``x``, which has no NULL."""
+    ship_package(x.sparkSession)
+    k = len(means)
 
     def partial(batches):
         acc = np.zeros((k, k))
@@ -98,7 +106,7 @@ def centred_gram(df: DataFrame, cols: list[str]) -> tuple[int, np.ndarray, np.nd
     gram = np.zeros(k * k)
     for r in sums:
         gram[r["pos"]] = r["v"]
-    return n, means, gram.reshape(k, k)
+    return gram.reshape(k, k)
 
 
 def covariance_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -124,26 +132,64 @@ def pearson_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return _long_matrix(df.sparkSession, cols, corr)
 
 
+def average_ranks(x: DataFrame, cols: list[str], n: int) -> DataFrame:
+    """``(position, value, rank)`` of each column's distinct values; ``x`` has ``n`` rows and no NULL.
+
+    Rows are first counted by value, so a value that most rows share is one row. Its
+    average rank follows from the number of rows with smaller values, a running total.
+    """
+    cells = F.explode(F.array(*[F.struct(F.lit(i).alias("position"), F.col(c).cast("double").alias("value")) for i, c in enumerate(cols)]))
+    counts = cut_lineage(x.select(cells.alias("cell")).groupBy("cell").agg(F.count("*").alias("n")))
+    upto = F.col("cum_n") - F.col("cell.position") * F.lit(n)
+    return cut_lineage(prefix_sums(counts, "cell", ["n"], descending=False).select("cell.*", (upto - (F.col("n") - 1) / 2).alias("rank")))
+
+
+def rank_gram(df: DataFrame, cols: list[str], held_values: int = RANKS_HELD) -> tuple[np.ndarray, list[bool]]:
+    """The Gram matrix of centred average ranks over rows with no NULL, and which columns are constant.
+
+    Tasks look ranks up in tables of at most ``held_values`` values in all; columns with more
+    distinct values than fit are joined with their ranks instead.
+    """
+    ship_package(df.sparkSession)
+    x = df.select(*cols).na.drop()
+    n = x.count()
+    ranks = average_ranks(x, cols, n)
+    sizes = {r["position"]: r["count"] for r in ranks.groupBy("position").count().collect()}
+    held, room = [], held_values
+    for i in sorted(sizes, key=sizes.get):
+        if sizes[i] > room:
+            own = ranks.where(F.col("position") == i).select(F.col("value").alias("_value"), F.col("rank").alias("_rank"))
+            x = x.join(own, F.col(cols[i]).cast("double") == F.col("_value")).drop(cols[i], "_value").withColumnRenamed("_rank", cols[i])
+        else:
+            held.append(i)
+            room -= sizes[i]
+    found = ranks.where(F.col("position").isin(held)).toPandas().sort_values(["position", "value"])
+    tables = {cols[i]: (t["value"].to_numpy(), t["rank"].to_numpy()) for i, t in found.groupby("position")}
+    tables = df.sparkSession.sparkContext.broadcast(tables)
+
+    def look_up(batches):
+        for rows in batches:
+            known = {c: ranks[np.searchsorted(values, rows[c].to_numpy(dtype=float))] for c, (values, ranks) in tables.value.items()}
+            yield pd.DataFrame({c: known.get(c, rows[c]) for c in cols})
+
+    schema = T.StructType([T.StructField(c, T.DoubleType()) for c in cols])
+    ranked = x.select(*cols).mapInPandas(look_up, schema)
+    return gram_around(ranked, np.full(len(cols), (n + 1) / 2)), [sizes.get(i, 0) < 2 for i in range(len(cols))]
+
+
 def spearman_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     """Spearman rank correlation (ties share the average rank); NULL for constant columns.
 
-    Uses MLlib's distributed rank correlation: ranks come from a distributed
-    sort, never from a single-task window; only the k x k matrix reaches the driver.
+    Rows with a NULL in any of the columns are left out. Only the k x k matrix reaches the driver.
     """
-    vec = VectorAssembler(inputCols=[c for c in cols], outputCol="_v").transform(
-        df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
-    mat = Correlation.corr(vec, "_v", "spearman").first()[0].toArray()
-    consts = _constant_flags(df, cols)
+    gram, constant = rank_gram(df, cols)
 
-    def val(i, j):
-        if consts[i] or consts[j]:
-            return None
-        v = float(mat[i][j])
-        if math.isnan(v):
+    def corr(i, j):
+        if constant[i] or constant[j]:
             return None
-        return 1.0 if i == j else max(-1.0, min(1.0, v))
+        return 1.0 if i == j else max(-1.0, min(1.0, float(gram[i, j] / math.sqrt(gram[i, i] * gram[j, j]))))
 
-    return _long_matrix(df.sparkSession, cols, val)
+    return _long_matrix(df.sparkSession, cols, corr)
 
 
 def _constant_flags(df: DataFrame, cols: list[str]) -> list[bool]:
@@ -159,11 +205,5 @@ def pearson_pair(x: str, y: str) -> Column:
 
 
 def spearman_pair(df: DataFrame, x: str, y: str) -> float | None:
-    """Spearman correlation of two columns (distributed ranks); None when either is constant."""
-    if any(_constant_flags(df, [x, y])):
-        return None
-    vec = VectorAssembler(inputCols=[x, y], outputCol="_v").transform(
-        df.select(F.col(x).cast("double").alias(x), F.col(y).cast("double").alias(y)))
-    v = float(Correlation.corr(vec, "_v", "spearman").first()[0].toArray()[0][1])
-    return None if math.isnan(v) else max(-1.0, min(1.0, v))
-
+    """Spearman correlation of two columns; None when either is constant."""
+    return spearman_matrix(df, [x, y]).where((F.col("col_a") == x) & (F.col("col_b") == y)).first()["value"]
