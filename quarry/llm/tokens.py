@@ -55,12 +55,11 @@ class TextEncoder:
         if len(self.known) > self.remember:
             self.known = {"": b""}
         lines = pc.replace_substring(texts.cast(pa.large_string()), "\n", " ")
-        parts = pc.split_pattern(lines, " ")
+        marked = pc.any(pc.match_substring(lines, "<|")).as_py()  # maybe special tokens, which are looked up as they are written
+        parts = pc.split_pattern(pc.ascii_lower(lines) if self.lowers and not marked else lines, " ")
         words = parts.flatten()
-        if self.lowers:  # but for marks of special tokens, which are looked up as they are written
-            lowered = pc.ascii_lower(words)
-            special = pc.match_substring(words, "<|")
-            words = pc.if_else(special, words, lowered) if pc.any(special).as_py() else lowered
+        if self.lowers and marked:
+            words = pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         ids = list(map(self.known.get, distinct))
