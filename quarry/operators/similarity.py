@@ -20,6 +20,10 @@ its two blocks, already summed over its users, and the cells are combined by a
 partial-then-final aggregation on the pair. A hot user's ratings spread over as
 many item blocks as the items they rated, and the user-block count is chosen
 from the largest block, so no cell grows with the skew of a single user or item.
+
+The block product sends each rating to every item block, which is much for a user
+with few ratings. Users whose own pairs are fewer than those copies are joined to
+themselves instead, so only long histories pay for the number of item blocks.
 """
 
 from __future__ import annotations
@@ -143,26 +147,30 @@ def block_size_for(n_items: int) -> int:
     return int(min(2048, max(256, 4 * math.sqrt(max(n_items, 1)))))
 
 
-def co_rating_sums(means: DataFrame, items_per_block: int | None = None,
-                   rows_per_cell: int = 1_000_000) -> DataFrame:
-    """Six co-rating sums for every pair ``item_a < item_b`` with at least one co-rater.
+def _added_up(sums: DataFrame) -> DataFrame:
+    """One row per item pair from partial sums."""
+    return (sums.groupBy("item_a", "item_b")
+            .agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
+                 F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy")))
 
-    ``means`` holds one ``(user_id, item_id, rating)`` row per user and item.
-    Two small aggregate jobs size the blocks: the item count sets the item-block
-    size and count, and the largest item block sets the user-block count so each
-    cell holds about ``rows_per_cell`` rows at most.
-    """
-    ship_package(means.sparkSession)
-    stats = means.agg(F.count(F.lit(1)).alias("n"),
-                      F.approx_count_distinct("item_id").alias("items")).first()
-    if not stats or not stats["n"]:
-        return means.sparkSession.createDataFrame([], PAIR_SUMS_SCHEMA)
-    items_per_block = items_per_block or block_size_for(stats["items"])
-    n_item_blocks = max(1, math.ceil(stats["items"] / items_per_block))
+
+def short_history_sums(means: DataFrame) -> DataFrame:
+    """Partial co-rating sums: one row per user and pair of items, for users with few ratings each."""
+    history = F.array_sort(F.collect_list(F.struct("item_id", "rating")))
+    firsts = (means.groupBy("user_id").agg(history.alias("h"))
+              .select("h", F.posexplode("h").alias("at", "a")))
+    pairs = firsts.select("a", F.explode(F.slice("h", F.col("at") + 2, F.size("h"))).alias("b"))
+    x, y = F.col("a.rating"), F.col("b.rating")
+    return pairs.select(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b"),
+                        F.lit(1).cast("long").alias("n"), x.alias("sx"), y.alias("sy"),
+                        (x * x).alias("sxx"), (y * y).alias("syy"), (x * y).alias("sxy"))
+
+
+def _block_sums(means: DataFrame, n_item_blocks: int, rows_per_cell: int) -> DataFrame:
+    """Partial co-rating sums of every cell of the block product."""
     blocked = means.withColumn("blk", F.pmod(F.xxhash64("item_id"), F.lit(n_item_blocks)))
     biggest = (blocked.groupBy("blk").count().agg(F.max("count")).first()[0]) or 1
     n_user_blocks = max(1, math.ceil(2 * biggest / rows_per_cell))
-
     cells = (blocked
              .withColumn("ub", F.pmod(F.xxhash64("user_id"), F.lit(n_user_blocks)))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_item_blocks - 1))))
@@ -174,11 +182,35 @@ def co_rating_sums(means: DataFrame, items_per_block: int | None = None,
                      F.col("item_id").alias("i"),
                      F.col("rating").alias("x")))
     partial = cells.groupBy("ub", "lo", "hi").applyInPandas(_gram_cell, PAIR_SUMS_SCHEMA)
-    if n_user_blocks == 1:
-        return partial
-    return (partial.groupBy("item_a", "item_b")
-            .agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
-                 F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy")))
+    return partial if n_user_blocks == 1 else _added_up(partial)
+
+
+def co_rating_sums(means: DataFrame, items_per_block: int | None = None,
+                   rows_per_cell: int = 1_000_000) -> DataFrame:
+    """Six co-rating sums for every pair ``item_a < item_b`` with at least one co-rater.
+
+    ``means`` holds one ``(user_id, item_id, rating)`` row per user and item.
+    Small aggregate jobs size the blocks: the item count sets the item-block
+    size and count, and the largest item block sets the user-block count so each
+    cell holds about ``rows_per_cell`` rows at most. A user with ``m`` ratings has
+    ``m (m - 1) / 2`` pairs of their own against ``m`` copies per item block, so those
+    with at most ``2 * blocks + 1`` ratings are paired directly.
+    """
+    ship_package(means.sparkSession)
+    means = means.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+    stats = means.agg(F.count(F.lit(1)).alias("n"),
+                      F.approx_count_distinct("item_id").alias("items")).first()
+    if not stats or not stats["n"]:
+        return means.sparkSession.createDataFrame([], PAIR_SUMS_SCHEMA)
+    items_per_block = items_per_block or block_size_for(stats["items"])
+    n_item_blocks = max(1, math.ceil(stats["items"] / items_per_block))
+    if n_item_blocks == 1:
+        return _block_sums(means, 1, rows_per_cell)
+    long_users = (means.groupBy("user_id").count()
+                  .where(F.col("count") > 2 * n_item_blocks + 1).select("user_id"))
+    short = short_history_sums(means.join(long_users, "user_id", "left_anti"))
+    return _added_up(short.unionByName(
+        _block_sums(means.join(long_users, "user_id", "left_semi"), n_item_blocks, rows_per_cell)))
 
 
 def sums_with_item(means: DataFrame, item: int) -> DataFrame:
