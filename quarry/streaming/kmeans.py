@@ -8,8 +8,8 @@ by that batch.
 
 The points seen so far and the centres after each batch are Parquet tables in the
 shared folder. A micro-batch adds its new points, goes back to the centres saved before
-the earliest batch among them, and applies the batches from there on in ascending order,
-saving the centres after each. In order of arrival that is the new batch alone; a line
+the earliest batch among them, applies the batches from there on in ascending order and
+saves the centres after each of them in one write. In order of arrival that is the new batch alone; a line
 that comes late has its batch and all later ones applied again. A replayed micro-batch
 finds the same points and gives the same centres.
 """
@@ -75,14 +75,20 @@ class StreamingKMeans:
             return
         todo = sorted(r[0] for r in seen.where(F.col("batch_no") >= first).select("batch_no").distinct().collect())
         _, centres, weights = self.latest(spark, before=first)
-        for b in todo:
-            train = seen.where((F.col("batch_no") == b) & (F.col("stream") == "train"))
-            agg = (train.groupBy(nearest_centre_id(centres).alias("cid"))
-                   .agg(F.count(F.lit(1)).alias("m"), *[F.sum(c).alias(c) for c in COORDS]).collect())
-            sums = {r["cid"]: (r["m"], [r[c] for c in COORDS]) for r in agg}
-            centres, weights = self._update(centres, weights, sums)
-            rows = [(int(b), j, *[float(v) for v in c], float(w)) for j, (c, w) in enumerate(zip(centres, weights))]
-            overwrite_batches(spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1), "batch_no", self.state_dir)
+        # Each batch is summed in a job of its own, as it needs the centres of the one before.
+        train = seen.where((F.col("batch_no") >= first) & (F.col("stream") == "train")).select("batch_no", *COORDS).persist()
+        rows = []
+        try:
+            for b in todo:
+                agg = (train.where(F.col("batch_no") == b).groupBy(nearest_centre_id(centres).alias("cid"))
+                       .agg(F.count(F.lit(1)).alias("m"), *[F.sum(c).alias(c) for c in COORDS]).collect())
+                sums = {r["cid"]: (r["m"], [r[c] for c in COORDS]) for r in agg}
+                centres, weights = self._update(centres, weights, sums)
+                rows += [(int(b), j, *[float(v) for v in c], float(w)) for j, (c, w) in enumerate(zip(centres, weights))]
+        finally:
+            train.unpersist()
+        # A stop before this write leaves the micro-batch to be replayed from the centres saved before it.
+        overwrite_batches(spark.createDataFrame(rows, STATE_SCHEMA).coalesce(1), "batch_no", self.state_dir)
         state = spark.read.schema(STATE_SCHEMA).parquet(self.state_dir).where(F.col("batch_no") >= first)
         self._score(seen.where((F.col("batch_no") >= first) & (F.col("stream") == "test")), state)
 
