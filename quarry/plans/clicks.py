@@ -8,6 +8,9 @@ A re-delivered record is an exact copy, so each ``impression_id`` counts once.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
@@ -330,6 +333,10 @@ SWEEP = (
 )
 
 
+# Settings of a sweep that are fitted at the same time.
+FITS_AT_ONCE = 3
+
+
 def classifier(model: str, value: float, seed: int = 7):
     if model == "LR":
         return LogisticRegression(family="multinomial", maxIter=10, elasticNetParam=0.8, regParam=value)
@@ -347,16 +354,20 @@ def classifier(model: str, value: float, seed: int = 7):
 def sweep_predictions(spark: SparkSession, data_dir: str, settings=SWEEP) -> DataFrame:
     """Test-row predictions of every setting, tagged ``(model, tune_key, tune_value)``.
 
-    Features are fitted on training rows only; both sides stay cached while the
-    settings are fitted, and the result is one union evaluated in a single job.
+    Features are fitted on training rows only and written once for all settings. Several
+    settings are fitted at a time, so that one's last tasks don't leave the executors idle,
+    and the result is one union evaluated in a single job.
     """
     tr, te = _prepared(spark, data_dir)
-    parts = []
-    for model, key, value in settings:
-        fitted = classifier(model, value).fit(tr)
-        parts.append(fitted.transform(te).select(
+
+    def predictions(setting) -> DataFrame:
+        model, key, value = setting
+        return classifier(model, value).fit(tr).transform(te).select(
             F.lit(model).alias("model"), F.lit(key).alias("tune_key"), F.lit(float(value)).alias("tune_value"),
-            "label", F.col("prediction").cast("double").alias("prediction")))
+            "label", F.col("prediction").cast("double").alias("prediction"))
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(predictions), settings, chunksize=1)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

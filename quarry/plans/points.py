@@ -120,10 +120,19 @@ def _centres_frame(spark: SparkSession, centres, sizes: dict[int, int], extra=No
     return spark.createDataFrame(rows, schema)
 
 
-def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 2, max_iter: int = 100, seed: int = 7) -> DataFrame:
-    """k-means (k-means|| start, seeded) of the training points: centres and sizes."""
-    pts = _vectors(_points(spark, data_dir, "train"))
-    model = KMeans(k=k, maxIter=max_iter, seed=seed, tol=1e-6).fit(pts)
+def best_kmeans(points: DataFrame, k: int, max_iter: int = 100, seeds=(7, 8, 9, 10), start: str = "k-means||"):
+    """The k-means model of lowest squared cost among one fit per seed; ties go to the earlier seed.
+
+    A single start can end in a poor local optimum, such as two centres sharing a group.
+    """
+    fits = (KMeans(k=k, maxIter=max_iter, seed=seed, tol=1e-6, initMode=start).fit(points) for seed in seeds)
+    return min(fits, key=lambda model: model.summary.trainingCost)
+
+
+def kmeans_clusters(spark: SparkSession, data_dir: str, k: int = 2, max_iter: int = 100) -> DataFrame:
+    """k-means of the training points, the best of several seeded starts: centres and sizes."""
+    pts = cut_lineage(_vectors(_points(spark, data_dir, "train")).select("features"))
+    model = best_kmeans(pts, k, max_iter)
     sizes = {r["prediction"]: r["count"] for r in model.transform(pts).groupBy("prediction").count().collect()}
     return _centres_frame(spark, model.clusterCenters(), sizes)
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from quarry.operators import similarity as sim
 from quarry.operators.evaluation import regression_metrics
 from quarry.operators.features import dense_codes, hash_split_side
+from quarry.operators.top_products import top_products
 from quarry.session import broadcast_if_small, cut_lineage, fresh_path, shared_dir, ship_package
 from quarry.sources.tables import read_table
 
@@ -392,15 +393,17 @@ def als_recommendations(spark: SparkSession, data_dir: str, users=None, k: int =
     """Each user's k best-predicted items with titles; already rated items are not excluded."""
     means, user_codes, item_codes = _coded(sim.checkpointed_means(_ratings(spark, data_dir)))
     model = fit_als(means)
-    if users is None:
-        recs = model.recommendForAllUsers(k)
-    else:
+
+    def vectors(factors: DataFrame, name: str) -> DataFrame:
+        return factors.select(F.col("id").cast("long").alias(name), F.col("features").alias("vector"))
+
+    wanted = vectors(model.userFactors, "user_id")
+    if users is not None:
         subset = spark.createDataFrame([(int(u),) for u in users], "user_id long").join(user_codes, "user_id")
-        recs = model.recommendForUserSubset(subset.select(F.col("user_code").alias("user_id")), k)
-    flat = recs.select(F.col("user_id").alias("user_code"), F.posexplode("recommendations").alias("pos", "rec"))
-    out = flat.select("user_code", (F.col("pos") + 1).cast("int").alias("rank"), F.col("rec.item_id").alias("item_code"),
-                      F.col("rec.rating").cast("double").alias("predicted_rating"))
-    return (out.join(user_codes, "user_code").join(item_codes, "item_code")
+        wanted = wanted.join(subset.select(F.col("user_code").alias("user_id")).distinct(), "user_id", "left_semi")
+    best = (top_products(wanted, vectors(model.itemFactors, "item_id"), k)
+            .withColumnsRenamed({"user_id": "user_code", "item_id": "item_code", "score": "predicted_rating"}))
+    return (best.join(user_codes, "user_code").join(item_codes, "item_code")
             .join(_titles(spark, data_dir), "item_id", "left")
             .select("user_id", "rank", "item_id", "title", "predicted_rating"))
 
