@@ -31,6 +31,11 @@ def _strip_spaces(col: Column) -> Column:
 
 def parse_point_lines(lines: DataFrame) -> DataFrame:
     """Every distinct line with its parse: ``ok`` plus label and coordinates when well formed."""
+    return parse_each_line(one_row_per_key(lines, ["line_id"]))
+
+
+def parse_each_line(lines: DataFrame) -> DataFrame:
+    """The parse of every row, repeats included; works on streams, too."""
     s = _strip_spaces(F.col("line"))
     is_train = (F.col("stream") == "train") & s.rlike(TRAIN_LINE)
     is_test = (F.col("stream") == "test") & s.rlike(TEST_LINE)
@@ -38,7 +43,7 @@ def parse_point_lines(lines: DataFrame) -> DataFrame:
     def grab(pattern, i):
         return F.regexp_extract(s, pattern, i).cast("double")
 
-    return one_row_per_key(lines, ["line_id"]).select(
+    return lines.select(
         "line_id", "batch_no", "stream", "line", "arrived_at",
         (is_train | is_test).alias("ok"),
         F.when(is_test, grab(TEST_LINE, 1)).alias("label"),

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_single_space, unescape_field
-from quarry.plans.points import COORDS, parse_point_lines, well_formed
+from quarry.plans.points import COORDS, parse_each_line, well_formed
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 from quarry.streaming.kmeans import StreamingKMeans
 from quarry.streaming.replay import (
-    FILES_PER_TRIGGER, drain, overwrite_batches, read_batches, run_each_batch, stage_batches, text_stream, unseen_rows,
+    FILES_PER_TRIGGER, drain, first_deliveries, overwrite_batches, read_batches, run_each_batch, stage_batches, text_stream,
     write_micro_batch,
 )
 
@@ -32,11 +32,11 @@ POINT_STREAM_SCHEMA = T.StructType([
     T.StructField("stream", T.StringType()), T.StructField("line", T.StringType()),
     T.StructField("batch_no", T.LongType()),
 ])
-WORD_COUNT_SCHEMA = "word string, n long, batch_no long"
-LINES_SCHEMA = "line_id long, received_at timestamp, value string, batch_no long"
+WORD_COUNT_SCHEMA = "word string, n long, batch_no long, micro_batch long"
+LINES_SCHEMA = "line_id long, received_at timestamp, value string, batch_no long, micro_batch long"
 
 
-def _empty_sink(spark: SparkSession, schema: str, path: str, by: str = "batch_no") -> None:
+def _empty_sink(spark: SparkSession, schema: str, path: str, by: str = "micro_batch") -> None:
     """Make the folder of a table without rows, if it isn't there yet."""
     spark.createDataFrame([], schema).write.mode("append").partitionBy(by).parquet(path)
 
@@ -48,28 +48,21 @@ def word_counts(lines: DataFrame, by: str = "batch_no") -> DataFrame:
 
 
 def run_word_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                    max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+                    max_files_per_trigger: int | None = FILES_PER_TRIGGER, lateness: str | None = None) -> None:
     """Drain a staged line stream, writing the word counts of each micro-batch's new lines below ``sink``."""
-    lines, counts = f"{sink}/lines", f"{sink}/counts"
-
     def count(df: DataFrame, micro_batch: int) -> None:
         if micro_batch == 0:
-            _empty_sink(spark, "line_id long, batch_no long", lines)
-        new = unseen_rows(df.select("line_id", "batch_no", "value"), "line_id", micro_batch, "batch_no", lines).persist()
-        try:
-            write_micro_batch(word_counts(new), micro_batch, "batch_no", counts)
-            write_micro_batch(new.select("line_id", "batch_no"), micro_batch, "batch_no", lines)
-        finally:
-            new.unpersist()
+            _empty_sink(spark, WORD_COUNT_SCHEMA, sink)
+        write_micro_batch(word_counts(df), micro_batch, sink)
 
-    stream = read_batches(spark, landing, SOCKET_STREAM_SCHEMA, max_files_per_trigger)
-    drain(stream.writeStream.foreachBatch(count)
-          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    lines = first_deliveries(read_batches(spark, landing, SOCKET_STREAM_SCHEMA, max_files_per_trigger),
+                             "line_id", "received_at", lateness)
+    drain(run_each_batch(lines, count, checkpoint))
 
 
 def read_word_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Counts per batch and word, added up over the micro-batches that a batch's lines came in."""
-    parts = spark.read.schema(f"{WORD_COUNT_SCHEMA}, micro_batch long").parquet(f"{sink}/counts")
+    parts = spark.read.schema(WORD_COUNT_SCHEMA).parquet(sink)
     return parts.groupBy("batch_no", "word").agg(F.sum("n").alias("n"))
 
 
@@ -78,27 +71,27 @@ def stream_word_counts(spark: SparkSession, data_dir: str, out_base: str | None
     landing = fresh_path(spark, "landing", "socket_lines", out_base)
     sink = fresh_path(spark, "streams", "word_counts", out_base)
     stage_batches(read_table(spark, data_dir, "socket_lines"), "batch_no", landing)
-    _empty_sink(spark, WORD_COUNT_SCHEMA, f"{sink}/counts")
+    _empty_sink(spark, WORD_COUNT_SCHEMA, sink)
     run_word_counts(spark, landing, sink, fresh_path(spark, "checkpoints", "word_counts", out_base))
     return read_word_counts(spark, sink)
 
 
 def run_lines_to_table(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                       max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+                       max_files_per_trigger: int | None = FILES_PER_TRIGGER, lateness: str | None = None) -> None:
     """Drain a staged line stream into a Parquet table, one row per line id."""
     def add(df: DataFrame, micro_batch: int) -> None:
         if micro_batch == 0:
             _empty_sink(spark, LINES_SCHEMA, sink)
-        write_micro_batch(unseen_rows(df, "line_id", micro_batch, "batch_no", sink), micro_batch, "batch_no", sink)
+        write_micro_batch(df, micro_batch, sink)
 
-    stream = read_batches(spark, landing, SOCKET_STREAM_SCHEMA, max_files_per_trigger)
-    drain(stream.writeStream.foreachBatch(add)
-          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    lines = first_deliveries(read_batches(spark, landing, SOCKET_STREAM_SCHEMA, max_files_per_trigger),
+                             "line_id", "received_at", lateness)
+    drain(run_each_batch(lines, add, checkpoint))
 
 
 def read_lines(spark: SparkSession, sink: str) -> DataFrame:
     """The table that ``run_lines_to_table`` filled."""
-    rows = spark.read.schema(f"{LINES_SCHEMA}, micro_batch long").parquet(sink)
+    rows = spark.read.schema(LINES_SCHEMA).parquet(sink)
     return rows.select("line_id", "batch_no", "received_at", "value")
 
 
@@ -113,36 +106,27 @@ def stream_lines_to_table(spark: SparkSession, data_dir: str, out_base: str | No
 
 
 CLICK_STREAM_SCHEMA = "impression_id long, event_time timestamp, label double, logged_day date"
-HOURLY_SCHEMA = "hour timestamp, impressions long, clicks long, day date"
+HOURLY_SCHEMA = "hour timestamp, impressions long, clicks long, micro_batch long"
 
 
 def run_click_rates(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                    max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> None:
+                    max_files_per_trigger: int | None = FILES_PER_TRIGGER, lateness: str | None = None) -> None:
     """Drain a staged impression stream, writing hourly counts of each micro-batch's new impressions."""
-    seen, hours = f"{sink}/seen", f"{sink}/hours"
-
     def count(df: DataFrame, micro_batch: int) -> None:
         if micro_batch == 0:
-            _empty_sink(spark, "impression_id long, day date", seen, "day")
-        valid = df.where(F.col("label").isin(0.0, 1.0) & F.col("event_time").isNotNull())
-        valid = valid.select("impression_id", "event_time", "label", F.to_date("event_time").alias("day"))
-        new = unseen_rows(valid, "impression_id", micro_batch, "day", seen).persist()
-        try:
-            counts = new.groupBy("day", F.date_trunc("hour", "event_time").alias("hour")).agg(
-                F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("long").alias("clicks"))
-            write_micro_batch(counts, micro_batch, "day", hours)
-            write_micro_batch(new.select("impression_id", "day"), micro_batch, "day", seen)
-        finally:
-            new.unpersist()
-
-    stream = read_batches(spark, landing, T._parse_datatype_string(CLICK_STREAM_SCHEMA), max_files_per_trigger)
-    drain(stream.writeStream.foreachBatch(count)
-          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            _empty_sink(spark, HOURLY_SCHEMA, sink)
+        hours = df.groupBy(F.date_trunc("hour", "event_time").alias("hour"))
+        write_micro_batch(hours.agg(F.count(F.lit(1)).alias("impressions"), F.sum("label").cast("long").alias("clicks")),
+                          micro_batch, sink)
+
+    log = read_batches(spark, landing, T._parse_datatype_string(CLICK_STREAM_SCHEMA), max_files_per_trigger)
+    valid = log.where(F.col("label").isin(0.0, 1.0) & F.col("event_time").isNotNull())
+    drain(run_each_batch(first_deliveries(valid, "impression_id", "event_time", lateness), count, checkpoint))
 
 
 def read_click_rates(spark: SparkSession, sink: str) -> DataFrame:
     """Impressions, clicks and click rate per hour so far; late records correct the hour they belong to."""
-    parts = spark.read.schema(f"{HOURLY_SCHEMA}, micro_batch long").parquet(f"{sink}/hours")
+    parts = spark.read.schema(HOURLY_SCHEMA).parquet(sink)
     hours = parts.groupBy("hour").agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
     return hours.withColumn("click_rate", F.col("clicks") / F.col("impressions"))
 
@@ -154,7 +138,7 @@ def stream_click_rate_hourly(spark: SparkSession, data_dir: str, out_base: str |
     log = read_table(spark, data_dir, "ad_impressions")
     stage_batches(log.select("impression_id", "event_time", "label", F.to_date("logged_at").alias("logged_day")),
                   "logged_day", landing)
-    _empty_sink(spark, HOURLY_SCHEMA, f"{sink}/hours", "day")
+    _empty_sink(spark, HOURLY_SCHEMA, sink)
     run_click_rates(spark, landing, sink, fresh_path(spark, "checkpoints", "click_rates", out_base))
     return read_click_rates(spark, sink)
 
@@ -200,7 +184,7 @@ def read_attack_rates(spark: SparkSession, sink: str) -> DataFrame:
 def attack_rates(spark: SparkSession, landing: str, out_base: str | None = None) -> DataFrame:
     """Each service's share of attacks in the connection lines that a folder holds, read as a stream."""
     sink = fresh_path(spark, "streams", "attack_counts", out_base)
-    _empty_sink(spark, ATTACK_COUNTS_SCHEMA, sink, "micro_batch")
+    _empty_sink(spark, ATTACK_COUNTS_SCHEMA, sink)
     run_attack_counts(spark, landing, sink, fresh_path(spark, "checkpoints", "attack_counts", out_base))
     return read_attack_rates(spark, sink)
 
@@ -211,11 +195,9 @@ INITIAL_CENTRES = ((0.0, 0.0, 0.0), (1.0, 1.0, 1.0))
 def run_streaming_kmeans(spark: SparkSession, landing: str, model: StreamingKMeans, checkpoint: str,
                          max_files_per_trigger: int | None = None) -> None:
     """Drain a staged point stream, training then predicting within each batch."""
-    stream = read_batches(spark, landing, POINT_STREAM_SCHEMA, max_files_per_trigger)
-    query = (stream.writeStream
-             .foreachBatch(lambda df, epoch: model.process(well_formed(parse_point_lines(df)), epoch))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    drain(query)
+    lines = read_batches(spark, landing, POINT_STREAM_SCHEMA, max_files_per_trigger)
+    points = well_formed(parse_each_line(first_deliveries(lines, "line_id")))
+    drain(run_each_batch(points, model.process, checkpoint))
 
 
 def _streaming_kmeans(spark: SparkSession, data_dir: str, out_base: str | None, initial, decay: float):
@@ -223,7 +205,7 @@ def _streaming_kmeans(spark: SparkSession, data_dir: str, out_base: str | None,
     stage_batches(read_table(spark, data_dir, "point_lines"), "batch_no", landing)
     model = StreamingKMeans(fresh_path(spark, "state", "streaming_kmeans", out_base),
                             fresh_path(spark, "streams", "kmeans_predictions", out_base), initial, decay)
-    _empty_sink(spark, "line_id long, label double, cluster int, batch_no long", model.predictions_dir)
+    _empty_sink(spark, "line_id long, label double, cluster int, batch_no long", model.predictions_dir, "batch_no")
     run_streaming_kmeans(spark, landing, model, fresh_path(spark, "checkpoints", "streaming_kmeans", out_base))
     return model
 

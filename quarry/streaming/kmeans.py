@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.points import COORDS, nearest_centre_id
-from quarry.streaming.replay import overwrite_batches, unseen_rows, write_micro_batch
+from quarry.streaming.replay import overwrite_batches, write_micro_batch
 
 STATE_SCHEMA = "batch_no long, centre_id int, x1 double, x2 double, x3 double, weight double"
 POINT_SCHEMA = ("line_id long, stream string, label double, x1 double, x2 double, x3 double, "
@@ -63,12 +63,11 @@ class StreamingKMeans:
         return out_c, out_w
 
     def process(self, points: DataFrame, micro_batch: int) -> None:
-        """``foreachBatch`` body: ``points`` are parsed, well-formed lines of any batches."""
+        """``foreachBatch`` body: ``points`` are parsed, well-formed lines of any batches, each delivered once."""
         spark = points.sparkSession
         if micro_batch == 0:
             spark.createDataFrame([], POINT_SCHEMA).write.mode("append").parquet(self.points_dir)
-        new = unseen_rows(points, "line_id", micro_batch, "batch_no", self.points_dir)
-        write_micro_batch(new, micro_batch, "batch_no", self.points_dir)
+        write_micro_batch(points, micro_batch, self.points_dir, "batch_no")
         seen = spark.read.schema(POINT_SCHEMA).parquet(self.points_dir)
         first = seen.where(F.col("micro_batch") == micro_batch).agg(F.min("batch_no")).first()[0]
         if first is None:

@@ -4,7 +4,7 @@ A stored table with a batch column is laid out as folders per batch
 (``<landing>/<batch_col>=<k>/``), and a file stream over that folder delivers them.
 A batch may arrive in any number of files and micro-batches. The sinks therefore key
 what they write by micro-batch: one that is replayed after a stop replaces its own rows
-and nothing else, and rows that an earlier one wrote are left out.
+and nothing else. Rows delivered again are dropped before the sink, by keys in Spark's state store.
 """
 
 from __future__ import annotations
@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators.relational import one_row_per_key
-
 MICRO_BATCH = "micro_batch"
 # Files that one micro-batch of a replay reads at most.
 FILES_PER_TRIGGER = 32
@@ -40,25 +38,25 @@ def overwrite_batches(df: DataFrame, batch_col: str, sink_dir: str) -> None:
      .partitionBy(batch_col).parquet(sink_dir))
 
 
-def write_micro_batch(df: DataFrame, micro_batch: int, batch_col: str, sink_dir: str) -> None:
-    """Write the rows of one micro-batch below folders of its own, replacing what an earlier try left there."""
-    (df.withColumn(MICRO_BATCH, F.lit(micro_batch).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(batch_col, MICRO_BATCH).parquet(sink_dir))
+def write_micro_batch(df: DataFrame, micro_batch: int, sink_dir: str, *by: str) -> None:
+    """Write the rows of one micro-batch to a folder of its own (below one for each value of ``by``),
+    replacing what an earlier try left there."""
+    rows = df.hint("rebalance", *by) if by else df
+    (rows.withColumn(MICRO_BATCH, F.lit(micro_batch).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by, MICRO_BATCH).parquet(sink_dir))
 
 
-def unseen_rows(df: DataFrame, key: str, micro_batch: int, batch_col: str, sink_dir: str) -> DataFrame:
-    """One row per ``key`` of a micro-batch, without the keys that earlier micro-batches wrote to ``sink_dir``.
+def first_deliveries(stream: DataFrame, key: str, event_time: str | None = None, lateness: str | None = None) -> DataFrame:
+    """The stream with each ``key`` once, however often and in whichever micro-batch its row is delivered.
 
-    Copies of a row share its batch value, so only those batches' folders are read.
+    Spark's state store remembers the keys under the query's checkpoint. Without ``lateness``
+    it keeps them all, so no repeat gets through. With one (such as ``"2 days"``) a key is
+    forgotten when ``event_time`` has moved on by that much, which bounds the state; rows
+    that are later still are left out.
     """
-    kinds = {f.name: f.dataType.simpleString() for f in df.schema}
-    batches = [r[0] for r in df.select(batch_col).distinct().collect()]
-    here = F.col(batch_col).isin([b for b in batches if b is not None])
-    written = (df.sparkSession.read
-               .schema(f"{key} {kinds[key]}, {batch_col} {kinds[batch_col]}, {MICRO_BATCH} long").parquet(sink_dir)
-               .where((here | F.col(batch_col).isNull()) & (F.col(MICRO_BATCH) < micro_batch)))
-    return one_row_per_key(df, [key]).join(written.select(key), key, "left_anti").select(*df.columns)
+    if lateness is None:
+        return stream.dropDuplicates([key])
+    return stream.withWatermark(event_time, lateness).dropDuplicatesWithinWatermark([key])
 
 
 def drain(query) -> None:

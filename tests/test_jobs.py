@@ -12,7 +12,7 @@ from quarry.plans import clicks, hiring, housing, mail, points, ratings, reviews
 from quarry.session import fresh_path
 from quarry.sources.tables import read_table
 from quarry.streaming.kmeans import StreamingKMeans
-from quarry.streaming.replay import stage_batches
+from quarry.streaming.replay import drain, first_deliveries, run_each_batch, stage_batches
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -127,6 +127,22 @@ def test_word_counts_restart_equals_one_pass(spark):
     assert sorted(map(tuple, got.select(*key).collect())) == sorted(map(tuple, want.select(*key).collect()))
 
 
+def test_lateness_bounds_the_remembered_keys(spark):
+    tmp = tempfile.mkdtemp(prefix="quarry-late-")
+    rows = [(day * 100 + k, f"2024-01-{day:02} 12:00:00") for day in range(1, 11) for k in range(100)]
+    kept, held = [], []
+    for day in range(1, 11):  # each day's rows arrive twice, the second time with the next day's
+        part = [r for r in rows if r[0] // 100 in (day, day - 1)]
+        frame = spark.createDataFrame(part, "id long, at string").select("id", F.to_timestamp("at").alias("at"))
+        frame.coalesce(1).write.mode("append").parquet(f"{tmp}/in")
+        stream = first_deliveries(spark.readStream.schema("id long, at timestamp").parquet(f"{tmp}/in"), "id", "at", "2 days")
+        query = run_each_batch(stream, lambda df, n: kept.extend(r["id"] for r in df.collect()), f"{tmp}/ckpt")
+        drain(query)
+        held.append(query.lastProgress["stateOperators"][0]["numRowsTotal"])
+    assert sorted(kept) == [r[0] for r in rows]
+    assert max(held) <= 400  # not the 1,000 keys seen
+
+
 def test_streaming_kmeans_restart_equals_one_pass(spark):
     src = read_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", "point_lines").where("batch_no < 6")
     found = []
