@@ -17,15 +17,18 @@ from quarry.session import cut_lineage
 
 # Scores that agree to this many decimals are ties.
 SCORE_DECIMALS = 9
+SMALLEST_TASKS = 1_000_000
 
 
 def read_mail_files(spark: SparkSession, folders: str) -> DataFrame:
     """Every file in the folders that a path or pattern names: ``path``, ``class`` (its folder's name) and ``body``.
 
     Files are read as Latin-1, by ``binaryFiles``, as DataFrame sources leave out files of zero length.
+    Each is opened once: later steps read the stored rows.
     """
-    files = spark.createDataFrame(spark.sparkContext.binaryFiles(folders), "path string, content binary")
-    return files.select("path", F.element_at(F.split("path", "/"), -2).alias("class"),
+    # Opening a small file costs more than reading it, so ask for the smallest tasks (4 MB of files by default).
+    files = spark.createDataFrame(spark.sparkContext.binaryFiles(folders, SMALLEST_TASKS), "path string, content binary")
+    return cut_lineage(files).select("path", F.element_at(F.split("path", "/"), -2).alias("class"),
                         message_body(F.decode("content", "ISO-8859-1")).alias("body"))
 
 
