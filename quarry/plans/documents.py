@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, fresh_path
 from quarry.sources.tables import read_table
 
 # A word: a longest run of letters, combining marks and decimal digits.
 WORD = r"[\p{L}\p{M}\p{Nd}]+"
 # A word counts as frequent from this share of all (document, word) pairs on, so at most this many can be.
 FREQUENT_WORDS = 10_000
+# Characters of text whose words one task counts.
+CHARS_PER_TASK = 16_000_000
 
 DOCUMENT_KEYWORDS_SQL = rf"""
 WITH w AS (SELECT doc_id, lang, lower(unnest(regexp_extract_all(text, '{WORD}'))) AS word FROM documents),
@@ -33,9 +35,14 @@ def keywords(documents: DataFrame, k: int = 10) -> DataFrame:
     the document. Documents without text are ignored; a NULL language is a language of its own.
     """
     texts = documents.where(F.col("text").isNotNull())
-    words = texts.select("doc_id", "lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
-    counts = cut_lineage(words.select("doc_id", "lang", F.lower("word").alias("word"))
-                         .groupBy("doc_id", "lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    # Whole texts go to their document's task, as they are far smaller than their words in rows of their own.
+    n_chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_tasks = max(texts.sparkSession.sparkContext.defaultParallelism, 1 + n_chars // CHARS_PER_TASK)
+    words = texts.select("doc_id", "lang", "text").repartition(n_tasks, "doc_id").select("doc_id", "lang", F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word"))
+    path = fresh_path(texts.sparkSession, "tables", "word_counts")
+    (words.select("doc_id", "lang", F.lower("word").alias("word"))
+     .groupBy("doc_id", "lang", "word").agg(F.count(F.lit(1)).alias("n")).write.parquet(path))
+    counts = texts.sparkSession.read.parquet(path)
     sizes = texts.groupBy(F.col("lang").alias("of_lang")).agg(F.count(F.lit(1)).alias("docs"))
     held = counts.groupBy(F.col("lang").alias("in_lang"), F.col("word").alias("held")).agg(F.count(F.lit(1)).alias("df"))
     held = cut_lineage(held.join(sizes, F.col("in_lang").eqNullSafe(F.col("of_lang"))).select(
