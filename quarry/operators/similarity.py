@@ -51,6 +51,8 @@ PAIR_SUMS_SCHEMA = T.StructType([
 
 # Upper bound on the number of matrix cells (users x items) held densely at once.
 _DENSE_CELLS = 1 << 20
+# Pairs of items that one task makes from short histories: it may hold a row for each until it sends them on.
+_PAIRS_PER_TASK = 2_000_000
 # A variance below this share of the sum of squares is rounding noise of a constant.
 _REL_TOL = 1e-9
 
@@ -139,12 +141,12 @@ def _gram_cell(key, pdf):
 
 
 def block_size_for(n_items: int) -> int:
-    """Items per block: grows like sqrt(items) from 256 up to 2,048.
+    """Items per block: grows like sqrt(items) from 256 up to 512.
 
-    Each rating is copied to every item block, so larger blocks mean less
-    shuffle; the cap keeps a cell's six dense b x b accumulators near 200 MB.
+    Larger blocks mean fewer copies of each long history's ratings; the cap keeps a cell's
+    dense accumulators and the rows made of them below 50 MB, however many items there are.
     """
-    return int(min(2048, max(256, 4 * math.sqrt(max(n_items, 1)))))
+    return int(min(512, max(256, 4 * math.sqrt(max(n_items, 1)))))
 
 
 def _added_up(sums: DataFrame) -> DataFrame:
@@ -154,8 +156,13 @@ def _added_up(sums: DataFrame) -> DataFrame:
                  F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy")))
 
 
-def short_history_sums(means: DataFrame) -> DataFrame:
-    """Partial co-rating sums: one row per user and pair of items, for users with few ratings each."""
+def short_history_sums(means: DataFrame, n_pairs: int) -> DataFrame:
+    """Partial co-rating sums: one row per user and pair of items, for users with few ratings each.
+
+    Users are dealt out by the number of pairs they make, ``n_pairs`` in all, as ratings
+    are few beside them: tasks sized by their input would hold more pairs the longer histories are.
+    """
+    means = means.repartition(max(1, math.ceil(n_pairs / _PAIRS_PER_TASK)), "user_id")
     history = F.array_sort(F.collect_list(F.struct("item_id", "rating")))
     firsts = (means.groupBy("user_id").agg(history.alias("h"))
               .select("h", F.posexplode("h").alias("at", "a")))
@@ -186,7 +193,7 @@ def _block_sums(means: DataFrame, n_item_blocks: int, rows_per_cell: int) -> Dat
 
 
 def co_rating_sums(means: DataFrame, items_per_block: int | None = None,
-                   rows_per_cell: int = 1_000_000) -> DataFrame:
+                   rows_per_cell: int = 500_000) -> DataFrame:
     """Six co-rating sums for every pair ``item_a < item_b`` with at least one co-rater.
 
     ``means`` holds one ``(user_id, item_id, rating)`` row per user and item.
@@ -206,9 +213,11 @@ def co_rating_sums(means: DataFrame, items_per_block: int | None = None,
     n_item_blocks = max(1, math.ceil(stats["items"] / items_per_block))
     if n_item_blocks == 1:
         return _block_sums(means, 1, rows_per_cell)
-    long_users = (means.groupBy("user_id").count()
-                  .where(F.col("count") > 2 * n_item_blocks + 1).select("user_id"))
-    short = short_history_sums(means.join(long_users, "user_id", "left_anti"))
+    lengths = means.groupBy("user_id").count()
+    is_long = F.col("count") > 2 * n_item_blocks + 1
+    n_pairs = lengths.where(~is_long).agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
+    long_users = lengths.where(is_long).select("user_id")
+    short = short_history_sums(means.join(long_users, "user_id", "left_anti"), n_pairs)
     return _added_up(short.unionByName(
         _block_sums(means.join(long_users, "user_id", "left_semi"), n_item_blocks, rows_per_cell)))
 
