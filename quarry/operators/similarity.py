@@ -10,20 +10,19 @@ with every sum taken over the co-raters only. Those sums are entries of
 matrix products ``A^T B`` where the rows of ``A`` and ``B`` are users and the
 columns items (ratings, squared ratings, or 0/1 indicators).
 
-Joining the ratings to themselves on the user would emit every pair of items a
-user rated, so one heavy user with ``m`` ratings alone would produce ``m^2``
-rows in a single task. Instead the product is computed block-wise: users are
+Where users rated a fair part of the items, the product is computed block-wise: users are
 hashed into user blocks, items into item blocks, and every cell
 ``(user block, item block p, item block q)`` multiplies two small dense matrices
 in chunks of users with NumPy. Each cell emits at most one row per item pair of
 its two blocks, already summed over its users, and the cells are combined by a
-partial-then-final aggregation on the pair. A hot user's ratings spread over as
-many item blocks as the items they rated, and the user-block count is chosen
+partial-then-final aggregation on the pair. The user-block count is chosen
 from the largest block, so no cell grows with the skew of a single user or item.
 
-The block product sends each rating to every item block, which is much for a user
-with few ratings. Users whose own pairs are fewer than those copies are joined to
-themselves instead, so only long histories pay for the number of item blocks.
+Usually a user rated few of the items, and most products would be of zeros. Then only pairs
+that users did rate are made. Each item belongs to one task, and a user's history is sent
+once to each task that owns some of its items, not as pairs, of which there are far more.
+That task makes the pairs and adds them up, so they are never shuffled, and a long
+history is shared out among as many tasks as any other work.
 """
 
 from __future__ import annotations
@@ -51,8 +50,10 @@ PAIR_SUMS_SCHEMA = T.StructType([
 
 # Upper bound on the number of matrix cells (users x items) held densely at once.
 _DENSE_CELLS = 1 << 20
-# Pairs of items that one task makes from short histories: it may hold a row for each until it sends them on.
+# Pairs of items that one task makes from histories: it may hold a sum for each.
 _PAIRS_PER_TASK = 2_000_000
+# The block product takes this many cells in the time that one pair takes on its own.
+_CELLS_PER_PAIR = 100
 # A variance below this share of the sum of squares is rounding noise of a constant.
 _REL_TOL = 1e-9
 
@@ -149,28 +150,39 @@ def block_size_for(n_items: int) -> int:
     return int(min(512, max(256, 4 * math.sqrt(max(n_items, 1)))))
 
 
-def _added_up(sums: DataFrame) -> DataFrame:
-    """One row per item pair from partial sums."""
-    return (sums.groupBy("item_a", "item_b")
+def _added_up(sums: DataFrame, *keys: str) -> DataFrame:
+    """One row per item pair (and value of ``keys``) from partial sums."""
+    return (sums.groupBy(*keys, "item_a", "item_b")
             .agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("sy").alias("sy"),
                  F.sum("sxx").alias("sxx"), F.sum("syy").alias("syy"), F.sum("sxy").alias("sxy")))
 
 
 def short_history_sums(means: DataFrame, n_pairs: int) -> DataFrame:
-    """Partial co-rating sums: one row per user and pair of items, for users with few ratings each.
+    """Co-rating sums of one user each: a row per user and pair of items, ``n_pairs`` in all.
 
-    Users are dealt out by the number of pairs they make, ``n_pairs`` in all, as ratings
-    are few beside them: tasks sized by their input would hold more pairs the longer histories are.
+    All rows of a pair are in the partition numbered ``task``. The items are dealt out to as
+    many tasks as the pairs need. A history is ordered by task, then item, and each task gets it
+    from the first of its own items onwards: it pairs these with all that come after them.
     """
-    means = means.repartition(max(1, math.ceil(n_pairs / _PAIRS_PER_TASK)), "user_id")
-    history = F.array_sort(F.collect_list(F.struct("item_id", "rating")))
-    firsts = (means.groupBy("user_id").agg(history.alias("h"))
-              .select("h", F.posexplode("h").alias("at", "a")))
-    pairs = firsts.select("a", F.explode(F.slice("h", F.col("at") + 2, F.size("h"))).alias("b"))
-    x, y = F.col("a.rating"), F.col("b.rating")
-    return pairs.select(F.col("a.item_id").alias("item_a"), F.col("b.item_id").alias("item_b"),
-                        F.lit(1).cast("long").alias("n"), x.alias("sx"), y.alias("sy"),
-                        (x * x).alias("sxx"), (y * y).alias("syy"), (x * y).alias("sxy"))
+    n_tasks = max(1, math.ceil(n_pairs / _PAIRS_PER_TASK))
+    task = F.pmod(F.xxhash64("item_id"), F.lit(n_tasks)).cast("int").alias("task")
+    history = F.array_sort(F.collect_list(F.struct(task, "item_id", "rating")))
+    tasks = F.col("h.task")
+    starts = F.filter(F.sequence(F.lit(0), F.size("h") - 1), lambda i: (i == 0) | (F.get(tasks, i) != F.get(tasks, i - 1)))
+    parts = (means.groupBy("user_id").agg(history.alias("h")).select("h", F.explode(starts).alias("start"))
+             .select(F.get(tasks, F.col("start")).alias("task"), *[F.slice(f"h.{c}", F.col("start") + 1, F.size("h")).alias(c + "s")
+                                                                for c in ("task", "item_id", "rating")])
+             .where(F.size("item_ids") > 1)
+             .select("task", F.size(F.filter("tasks", lambda t: t == F.col("task"))).alias("own"), "item_ids", "ratings"))
+    later = parts.repartitionById(n_tasks, F.col("task")).select("*", F.posexplode("item_ids").alias("j", "b")).where("j > 0")
+    pairs = (later.select("*", F.explode(F.sequence(F.lit(0), F.least("j", "own") - 1)).alias("i"))
+             .select("task", "b", F.get("item_ids", F.col("i")).alias("a"), F.get("ratings", F.col("i")).alias("x"),
+                     F.get("ratings", F.col("j")).alias("y")))
+    in_order = F.col("a") < F.col("b")
+    x, y = F.when(in_order, F.col("x")).otherwise(F.col("y")), F.when(in_order, F.col("y")).otherwise(F.col("x"))
+    return (pairs.select("task", F.least("a", "b").alias("item_a"), F.greatest("a", "b").alias("item_b"), x.alias("sx"), y.alias("sy"))
+            .select("task", "item_a", "item_b", F.lit(1).cast("long").alias("n"), "sx", "sy", (F.col("sx") * F.col("sx")).alias("sxx"),
+                    (F.col("sy") * F.col("sy")).alias("syy"), (F.col("sx") * F.col("sy")).alias("sxy")))
 
 
 def _block_sums(means: DataFrame, n_item_blocks: int, rows_per_cell: int) -> DataFrame:
@@ -197,29 +209,22 @@ def co_rating_sums(means: DataFrame, items_per_block: int | None = None,
     """Six co-rating sums for every pair ``item_a < item_b`` with at least one co-rater.
 
     ``means`` holds one ``(user_id, item_id, rating)`` row per user and item.
-    Small aggregate jobs size the blocks: the item count sets the item-block
-    size and count, and the largest item block sets the user-block count so each
-    cell holds about ``rows_per_cell`` rows at most. A user with ``m`` ratings has
-    ``m (m - 1) / 2`` pairs of their own against ``m`` copies per item block, so those
-    with at most ``2 * blocks + 1`` ratings are paired directly.
+    Small aggregate jobs count the pairs that users rated. If these are few beside all cells of
+    the users' and items' matrix, they are made one by one, by as many tasks as they need. Else,
+    or if ``items_per_block`` is given, the block product is taken, with about ``rows_per_cell``
+    rows at most in a cell.
     """
     ship_package(means.sparkSession)
     means = means.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    stats = means.agg(F.count(F.lit(1)).alias("n"),
-                      F.approx_count_distinct("item_id").alias("items")).first()
-    if not stats or not stats["n"]:
+    n_items = means.agg(F.approx_count_distinct("item_id")).first()[0]
+    if not n_items:
         return means.sparkSession.createDataFrame([], PAIR_SUMS_SCHEMA)
-    items_per_block = items_per_block or block_size_for(stats["items"])
-    n_item_blocks = max(1, math.ceil(stats["items"] / items_per_block))
-    if n_item_blocks == 1:
-        return _block_sums(means, 1, rows_per_cell)
-    lengths = means.groupBy("user_id").count()
-    is_long = F.col("count") > 2 * n_item_blocks + 1
-    n_pairs = lengths.where(~is_long).agg(F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()[0] or 0
-    long_users = lengths.where(is_long).select("user_id")
-    short = short_history_sums(means.join(long_users, "user_id", "left_anti"), n_pairs)
-    return _added_up(short.unionByName(
-        _block_sums(means.join(long_users, "user_id", "left_semi"), n_item_blocks, rows_per_cell)))
+    n_users, n_pairs = means.groupBy("user_id").count().agg(
+        F.count("*"), F.sum(F.col("count") * (F.col("count") - 1) / 2)).first()
+    if not items_per_block and n_pairs * _CELLS_PER_PAIR < n_users * n_items**2:
+        return _added_up(short_history_sums(means, n_pairs), "task").drop("task")
+    items_per_block = items_per_block or block_size_for(n_items)
+    return _block_sums(means, max(1, math.ceil(n_items / items_per_block)), rows_per_cell)
 
 
 def sums_with_item(means: DataFrame, item: int) -> DataFrame:

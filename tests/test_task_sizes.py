@@ -1,5 +1,9 @@
 """Jobs whose tasks once grew with the input, on small rows made up for the tests."""
 
+import numpy as np
+import pytest
+
+from quarry.operators import similarity
 from quarry.operators.similarity import block_size_for, short_history_sums
 from quarry.plans import clicks
 
@@ -16,3 +20,19 @@ def test_short_histories_are_dealt_out_by_their_pairs(spark):
 
 def test_feature_vectors_carry_no_names_of_levels(spark, sf0001):
     assert not clicks.click_linear_features(spark, sf0001).schema["features"].metadata
+
+
+@pytest.fixture(scope="module")
+def sparse_means(spark):
+    """60 users with 12 ratings each of 400 items, and one user with 150."""
+    draw = np.random.default_rng(3)
+    rows = [(u, int(i), float(draw.integers(1, 6))) for u in range(61) for i in draw.choice(400, 12 if u else 150, replace=False)]
+    return spark.createDataFrame(rows, "user_id long, item_id long, rating double").persist()
+
+
+def test_item_pairs_are_added_up_by_as_many_tasks_as_they_need(sparse_means, monkeypatch):
+    monkeypatch.setattr(similarity, "_PAIRS_PER_TASK", 1000)
+    sums = similarity.co_rating_sums(sparse_means)
+    n_pairs = 60 * 66 + 150 * 149 // 2
+    assert sums.rdd.getNumPartitions() == -(-n_pairs // 1000)
+    assert sorted(sums.collect()) == sorted(similarity.co_rating_sums(sparse_means, items_per_block=150).collect())
