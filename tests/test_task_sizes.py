@@ -36,3 +36,8 @@ def test_item_pairs_are_added_up_by_as_many_tasks_as_they_need(sparse_means, mon
     n_pairs = 60 * 66 + 150 * 149 // 2
     assert sums.rdd.getNumPartitions() == -(-n_pairs // 1000)
     assert sorted(sums.collect()) == sorted(similarity.co_rating_sums(sparse_means, items_per_block=150).collect())
+
+
+def test_cosine_of_many_pairs_takes_many_tasks(sparse_means, monkeypatch):
+    monkeypatch.setattr(similarity, "_PAIRS_PER_TASK", 1000)
+    assert similarity.item_pair_cosine(sparse_means).rdd.getNumPartitions() == 16
