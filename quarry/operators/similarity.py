@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import cut_lineage, ship_package
+from quarry.session import broadcast_if_small, cut_lineage, ship_package
 
 PAIR_SUMS_SCHEMA = T.StructType([
     T.StructField("item_a", T.LongType()),
@@ -310,7 +310,7 @@ def item_cosine_all_raters(ratings: DataFrame, **block_args) -> DataFrame:
     """``(item_a, item_b, score, support)``: co-rater dot product over all-rater norms."""
     means = checkpointed_means(ratings)
     sums = co_rating_sums(means, **block_args)
-    norms = item_norms(means)
+    norms = broadcast_if_small(item_norms(means))  # else each join would shuffle all pairs
     na = norms.select(F.col("item_id").alias("item_a"), F.col("norm").alias("norm_a"))
     nb = norms.select(F.col("item_id").alias("item_b"), F.col("norm").alias("norm_b"))
     return (sums.join(na, "item_a").join(nb, "item_b")

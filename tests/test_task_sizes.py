@@ -41,3 +41,12 @@ def test_item_pairs_are_added_up_by_as_many_tasks_as_they_need(sparse_means, mon
 def test_cosine_of_many_pairs_takes_many_tasks(sparse_means, monkeypatch):
     monkeypatch.setattr(similarity, "_PAIRS_PER_TASK", 1000)
     assert similarity.item_pair_cosine(sparse_means).rdd.getNumPartitions() == 16
+
+
+def test_norms_join_without_a_shuffle_of_the_pairs(sparse_means, monkeypatch):
+    monkeypatch.setattr(similarity, "_PAIRS_PER_TASK", 1000)
+    sparse_means.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert similarity.item_cosine_all_raters(sparse_means).rdd.getNumPartitions() == 16
+    finally:
+        sparse_means.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
