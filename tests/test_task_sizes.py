@@ -50,3 +50,9 @@ def test_norms_join_without_a_shuffle_of_the_pairs(sparse_means, monkeypatch):
         assert similarity.item_cosine_all_raters(sparse_means).rdd.getNumPartitions() == 16
     finally:
         sparse_means.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_neighbours_among_many_items_are_found_without_dense_matrices(sparse_means):
+    pairs = similarity.item_cosine_all_raters(sparse_means)
+    plan = similarity.top_k_per_item(similarity.both_directions(pairs), 20)._jdf.queryExecution().toString()
+    assert "Pandas" not in plan
