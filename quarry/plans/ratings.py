@@ -18,6 +18,7 @@ from quarry.operators import similarity as sim
 from quarry.operators.evaluation import regression_metrics
 from quarry.operators.features import dense_codes, hash_split_side
 from quarry.operators.top_products import top_products
+from quarry.operators.votes import best_by_votes
 from quarry.session import broadcast_if_small, cut_lineage, fresh_path, shared_dir, ship_package
 from quarry.sources.tables import read_table
 
@@ -454,18 +455,11 @@ def item_based_recommendations(spark: SparkSession, data_dir: str, n: int = 10)
     """Each user's n best unrated items, rated by how the user rated the items' nearest neighbours.
 
     A prediction is the mean of the user's ratings among an item's neighbours, weighted by
-    their scores. The user's own rated pairs go through the same aggregate as markers, so
-    leaving them out takes no further shuffle.
+    their scores.
     """
     means = sim.checkpointed_means(_ratings(spark, data_dir))
-    near = item_neighbours(spark, data_dir).where("score > 0").select("item_id", "neighbour_id", "score")
-    votes = (means.withColumnRenamed("item_id", "neighbour_id").join(near, "neighbour_id")
-             .select("user_id", "item_id", "score", (F.col("score") * F.col("rating")).alias("weighted")))
-    rated = means.select("user_id", "item_id", F.lit(None).cast("double").alias("score"), F.lit(None).cast("double").alias("weighted"))
-    predicted = (votes.unionByName(rated).groupBy("user_id", "item_id")
-                 .agg(F.round(F.sum("weighted") / F.sum("score"), 6).alias("predicted_rating"),
-                      F.count("score").alias("n_used"), F.count(F.lit(1)).alias("n_rows"))
-                 .where("n_used = n_rows").drop("n_rows"))
+    near = cut_lineage(item_neighbours(spark, data_dir).where("score > 0").select("item_id", "neighbour_id", "score"))
+    predicted = best_by_votes(means, near, n)
     best = Window.partitionBy("user_id").orderBy(F.col("predicted_rating").desc(), F.col("n_used").desc(), "item_id")
     return (predicted.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .join(_titles(spark, data_dir), "item_id", "left")

@@ -1,9 +1,10 @@
 """Jobs whose tasks once grew with the input, on small rows made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quarry.operators import similarity
+from quarry.operators import similarity, votes
 from quarry.operators.similarity import block_size_for, short_history_sums
 from quarry.plans import clicks
 
@@ -56,3 +57,33 @@ def test_neighbours_among_many_items_are_found_without_dense_matrices(sparse_mea
     pairs = similarity.item_cosine_all_raters(sparse_means)
     plan = similarity.top_k_per_item(similarity.both_directions(pairs), 20)._jdf.queryExecution().toString()
     assert "Pandas" not in plan
+
+
+def _best(ratings, near, n):
+    rated = {}
+    for user, item, rating in ratings:
+        rated.setdefault(user, {})[item] = rating
+    for user, own in rated.items():
+        found = {}
+        for item, neighbour, score in near:
+            if neighbour in own and item not in own:
+                found.setdefault(item, []).append((score, own[neighbour]))
+        means = [(-round(sum(s * r for s, r in v) / sum(s for s, _ in v), 6), -len(v), item) for item, v in found.items()]
+        yield from ((user, item, -mean, -used) for mean, used, item in sorted(means)[:n])
+
+
+def test_votes_are_made_in_cells_of_users_and_items(spark, sparse_means, monkeypatch):
+    draw = np.random.default_rng(4)
+    near = [(i, int(j), float(draw.random())) for i in range(400) for j in draw.choice(400, 20, replace=False) if i != j]
+    ratings = [tuple(r) for r in sparse_means.collect()]
+    expected = sorted(_best(ratings, near, 10**6))
+    frame = spark.createDataFrame(near, "item_id long, neighbour_id long, score double")
+    monkeypatch.setattr(votes, "_VOTES_PER_CELL", 1000)
+    found = votes.best_by_votes(sparse_means, frame, 10**6)
+    assert found.rdd.getNumPartitions() > 10
+    np.testing.assert_allclose(sorted(map(tuple, found.collect())), expected, rtol=1e-9)
+    monkeypatch.setattr(votes, "_VOTES_HELD", 300)
+    tables = [pa.table(dict(zip(names, map(list, zip(*rows))))) for names, rows in (
+        (("user_id", "item_id", "rating"), ratings), (("item_id", "neighbour_id", "score"), near))]
+    best = votes._best_of_cell(*tables, 5).to_pylist()
+    np.testing.assert_allclose(sorted(tuple(b.values()) for b in best), sorted(_best(ratings, near, 5)), rtol=1e-9)
