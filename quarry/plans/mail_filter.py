@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import message_body
@@ -17,18 +17,26 @@ from quarry.session import cut_lineage
 
 # Scores that agree to this many decimals are ties.
 SCORE_DECIMALS = 9
-SMALLEST_TASKS = 1_000_000
+
+
+def _one_slash(path: Column) -> Column:
+    """``file:/a`` for ``file:///a``, which names the same file."""
+    return F.regexp_replace(path, "^file:/+", "file:/")
 
 
 def read_mail_files(spark: SparkSession, folders: str) -> DataFrame:
     """Every file in the folders that a path or pattern names: ``path``, ``class`` (its folder's name) and ``body``.
 
-    Files are read as Latin-1, by ``binaryFiles``, as DataFrame sources leave out files of zero length.
-    Each is opened once: later steps read the stored rows.
+    Files are read as Latin-1. Each is opened once: later steps read the stored rows.
     """
-    # Opening a small file costs more than reading it, so ask for the smallest tasks (4 MB of files by default).
-    files = spark.createDataFrame(spark.sparkContext.binaryFiles(folders, SMALLEST_TASKS), "path string, content binary")
-    return cut_lineage(files).select("path", F.element_at(F.split("path", "/"), -2).alias("class"),
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    # This source lists files of zero length, but gives no rows for them. Listed names are URL-encoded.
+    listed = spark.createDataFrame([(name,) for name in files.inputFiles()], "name string")
+    name = F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B")))
+    read = cut_lineage(files.select("path", "content"))
+    empty = listed.select(_one_slash(name).alias("path")).join(read.select(_one_slash(F.col("path")).alias("path")), "path", "left_anti")
+    files = read.unionByName(empty.withColumn("content", F.lit(b"")))
+    return files.select("path", F.element_at(F.split("path", "/"), -2).alias("class"),
                         message_body(F.decode("content", "ISO-8859-1")).alias("body"))
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 
 from quarry.plans.baskets import basket_rules
 from quarry.plans.charts import genre_charts
-from quarry.plans.mail_filter import sort_inbox, train_mail_filter
+from quarry.plans.mail_filter import read_mail_files, sort_inbox, train_mail_filter
 
 # Messages made up for this test.
 MAIL = {
@@ -79,3 +79,15 @@ def test_basket_rules_equal_brute_force(spark):
         got = {(tuple(r[0]), r[1]): (r[2], round(r[3], 9), round(r[4], 9)) for r in basket_rules(df, "person", "item", share, least).collect()}
         assert got == want
     assert basket_rules(df.limit(0), "person", "item", 0.01, 2).count() == 0
+
+
+def test_small_mail_files_are_shared_out_and_empty_ones_kept(spark, tmp_out):
+    folder = f"{tmp_out}/ham+spam 100%"
+    put(folder, ["x\n\ncaf\xe9"] * 40)
+    for name in ("a b", "c+d%20"):
+        open(f"{folder}/{name}", "wb").close()
+    mail = read_mail_files(spark, f"{tmp_out}/*")
+    assert sorted(map(tuple, mail.collect())) == sorted(
+        (f"file:{folder}/{name}", "ham+spam 100%", "" if " " in str(name) or "+" in str(name) else "caf\xe9") for name in [*range(40), "a b", "c+d%20"])
+    held = mail.where("body <> ''").rdd.glom().map(len).collect()
+    assert sum(n > 0 for n in held) >= 4
