@@ -23,6 +23,15 @@ def test_feature_vectors_carry_no_names_of_levels(spark, sf0001):
     assert not clicks.click_linear_features(spark, sf0001).schema["features"].metadata
 
 
+def test_classifiers_get_no_columns_of_levels_that_no_training_row_has(spark, sf0001):
+    train, test, _ = clicks._prepared(spark, sf0001)
+    vectors = [r["features"] for r in train.select("features").collect()]
+    first = len(clicks.CLICK_NUMERIC)
+    used = {int(i) for v in vectors for i in np.flatnonzero(v.toArray()) if i >= first}
+    assert used == set(range(first, vectors[0].size))
+    assert {r["features"].size for r in test.select("features").collect()} <= {vectors[0].size}
+
+
 @pytest.fixture(scope="module")
 def sparse_means(spark):
     """60 users with 12 ratings each of 400 items, and one user with 150."""
