@@ -32,6 +32,13 @@ def test_classifiers_get_no_columns_of_levels_that_no_training_row_has(spark, sf
     assert {r["features"].size for r in test.select("features").collect()} <= {vectors[0].size}
 
 
+@pytest.mark.parametrize("job", [clicks.click_linear_features, clicks.click_tree_features])
+def test_features_of_both_sides_take_one_pass(spark, sf0001, job):
+    rows = job(spark, sf0001)
+    assert {r["side"] for r in rows.select("side").distinct().collect()} == {"train", "test"}
+    assert "Union" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.fixture(scope="module")
 def sparse_means(spark):
     """60 users with 12 ratings each of 400 items, and one user with 150."""
