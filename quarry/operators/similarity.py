@@ -166,14 +166,20 @@ def short_history_sums(means: DataFrame, n_pairs: int) -> DataFrame:
     """
     n_tasks = max(1, math.ceil(n_pairs / _PAIRS_PER_TASK))
     task = F.pmod(F.xxhash64("item_id"), F.lit(n_tasks)).cast("int").alias("task")
-    history = F.array_sort(F.collect_list(F.struct(task, "item_id", "rating")))
-    tasks = F.col("h.task")
-    starts = F.filter(F.sequence(F.lit(0), F.size("h") - 1), lambda i: (i == 0) | (F.get(tasks, i) != F.get(tasks, i - 1)))
-    parts = (means.groupBy("user_id").agg(history.alias("h")).select("h", F.explode(starts).alias("start"))
-             .select(F.get(tasks, F.col("start")).alias("task"), *[F.slice(f"h.{c}", F.col("start") + 1, F.size("h")).alias(c + "s")
-                                                                for c in ("task", "item_id", "rating")])
-             .where(F.size("item_ids") > 1)
-             .select("task", F.size(F.filter("tasks", lambda t: t == F.col("task"))).alias("own"), "item_ids", "ratings"))
+    history = F.sort_array(F.collect_list(F.struct(task, "item_id", "rating")))
+    n = F.size("tasks")
+
+    def changes(i: Column) -> Column:
+        return F.get("tasks", i) != F.get("tasks", i - 1)
+
+    starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | changes(i))
+    ends = F.filter(F.sequence(F.lit(1), n), lambda i: (i == n) | changes(i))
+    runs = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("own")))
+    parts = (means.groupBy("user_id").agg(history.alias("h"))
+             .select(F.col("h.task").alias("tasks"), F.col("h.item_id").alias("item_ids"), F.col("h.rating").alias("ratings"))
+             .select("*", F.inline(runs)).where(n - F.col("start") > 1)
+             .select(F.get("tasks", F.col("start")).alias("task"), "own",
+                     *[F.slice(c, F.col("start") + 1, n).alias(c) for c in ("item_ids", "ratings")]))
     later = parts.repartitionById(n_tasks, F.col("task")).select("*", F.posexplode("item_ids").alias("j", "b")).where("j > 0")
     pairs = (later.select("*", F.explode(F.sequence(F.lit(0), F.least("j", "own") - 1)).alias("i"))
              .select("task", "b", F.get("item_ids", F.col("i")).alias("a"), F.get("ratings", F.col("i")).alias("x"),

@@ -60,6 +60,12 @@ def test_cosine_of_many_pairs_takes_many_tasks(sparse_means, monkeypatch):
     assert similarity.item_pair_cosine(sparse_means).rdd.getNumPartitions() == 16
 
 
+def test_a_history_is_searched_once_however_many_tasks_get_a_part(sparse_means):
+    plan = short_history_sums(sparse_means, 50_000_000)._jdf.queryExecution().optimizedPlan().toString()
+    searches = [line for line in plan.splitlines() if "lambdafunction" in line]
+    assert len(searches) == 1 and "Generate inline" in searches[0]
+
+
 def test_norms_join_without_a_shuffle_of_the_pairs(sparse_means, monkeypatch):
     monkeypatch.setattr(similarity, "_PAIRS_PER_TASK", 1000)
     sparse_means.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
