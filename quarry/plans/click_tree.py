@@ -6,7 +6,7 @@ click rate, and for a yes/no label the best split of the levels is one along thi
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -61,11 +61,15 @@ def fit_click_tree(train: DataFrame, depth: int = 10, seed: int = 7) -> Pipeline
     counts = [f"COALESCE(NULLIF({c}, 0), DOUBLE({means[c] or 0.0!r})) AS {c}_count" for c in CLICK_NUMERIC]
     places = [f"IF({c}_index < {len(names[c])}, {c}_index, {below[c]} - 0.5D) AS {c}_place" for c in CLICK_CATEGORICAL]
     features = [f"{c}_count" for c in CLICK_NUMERIC] + [f"{c}_place" for c in CLICK_CATEGORICAL]
-    return Pipeline(stages=[
+    preparation = PipelineModel([
         indexer, SQLTransformer(statement=f"SELECT *, {', '.join(counts + places)} FROM __THIS__"),
-        VectorAssembler(inputCols=features, outputCol="features"),
-        DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=LEVEL_ROWS, seed=seed),
-    ]).fit(train)
+        VectorAssembler(inputCols=features, outputCol="features")])
+    prepared = preparation.transform(train).select("label", "features").persist()  # fitting reads it four times
+    try:
+        tree = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=LEVEL_ROWS, seed=seed).fit(prepared)
+    finally:
+        prepared.unpersist()
+    return PipelineModel([*preparation.stages, tree])
 
 
 def train_click_tree(spark: SparkSession, log: str, model: str) -> None:

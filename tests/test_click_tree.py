@@ -3,9 +3,10 @@
 import os
 
 import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
-from quarry.plans.click_tree import ordered_levels, read_impressions, score_impressions, train_click_tree
+from quarry.plans.click_tree import fit_click_tree, ordered_levels, read_impressions, score_impressions, train_click_tree
 from quarry.sources.tables import CLICK_CATEGORICAL, CLICK_NUMERIC
 
 
@@ -48,3 +49,16 @@ def test_equal_labels(spark, tmp_out):
     impressions(spark, 50, 4).withColumn("label", F.lit(0.0)).write.option("sep", "\t").csv(log)
     train_click_tree(spark, log, model)
     assert {r[2] for r in score_impressions(spark, log, model).collect()} == {0.0}
+
+
+def test_features_are_prepared_once_for_the_tree(spark, monkeypatch):
+    fit, given = DecisionTreeClassifier.fit, []
+
+    def watched(tree, rows):
+        given.append((rows, rows.storageLevel.useMemory))
+        return fit(tree, rows)
+
+    monkeypatch.setattr(DecisionTreeClassifier, "fit", watched)
+    fit_click_tree(impressions(spark, 200, 5))
+    (rows, kept), = given
+    assert kept and not rows.storageLevel.useMemory
